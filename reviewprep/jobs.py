@@ -1,0 +1,509 @@
+"""Ready-to-run jobs over a folder of landed tables.
+
+Each job takes a session and the folder holding ``reviews.parquet``, ``item_meta.parquet``,
+``kcore_splits.parquet``, ``review_json.parquet`` and ``category_catalog.parquet``, and returns
+its result as a DataFrame. Jobs that write tables put them in a fresh folder below
+``spark.checkpoint.dir`` and return what they read back.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reviewprep.config import PrepConfig
+from reviewprep.functions import text as T
+from reviewprep.functions.numeric import nan_to_null
+from reviewprep.functions.time import calendar_columns, epoch_ms
+from reviewprep.operators import cleaning, features, kcore as kc, quality, reports, sampling
+from reviewprep.operators.ranking import dense_index
+from reviewprep.plans import explore, kcore_dataset, preprocess, training_data
+from reviewprep.session import work_path
+from reviewprep.sources import conform, ingest, readers, sinks
+
+CFG = PrepConfig()
+REVIEW_COLUMNS = ("review_id", "user_id", "parent_asin", "asin", "category", "rating", "title", "text",
+                  "images", "timestamp", "helpful_vote", "verified_purchase", "ingested_at")
+STAT_COLUMNS = ("count", "mean", "std", "min", "max")
+
+
+def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readers.read_table(spark, data_dir, "reviews")
+
+
+def _table(spark, data_dir, name) -> DataFrame:
+    return readers.read_table(spark, data_dir, name)
+
+
+def _unique_reviews(reviews: DataFrame, *cols: str) -> DataFrame:
+    """One row per review_id: re-sent copies are identical, so any copy will do."""
+    d = reviews.select(*cols) if cols else reviews
+    return d.dropDuplicates(["review_id"])
+
+
+def _complete(reviews: DataFrame, *cols: str) -> DataFrame:
+    """Rows with a user, a product and a non-NaN rating."""
+    return cleaning.handle_missing(reviews.select(*cols), fill_empty=())
+
+
+def _kcore_edges(reviews: DataFrame, extra=()) -> DataFrame:
+    """First row per pair, complete rows only, ratings within range: the k-core input."""
+    d = cleaning.dedup_interactions(reviews.select("review_id", "user_id", "parent_asin", "rating", *extra))
+    d = cleaning.handle_missing(d, fill_empty=())
+    return cleaning.filter_rating(d, CFG.min_rating, CFG.max_rating)
+
+
+def _default_kcore(spark, data_dir) -> kc.KCoreResult:
+    return kc.kcore(_kcore_edges(_reviews(spark, data_dir)), CFG.min_user_interactions,
+                    CFG.min_item_interactions, CFG.kcore_max_rounds)
+
+
+# --- cleaning and filters ---------------------------------------------------------------------
+
+def dedup_interactions(spark, data_dir):
+    r = _reviews(spark, data_dir).select("review_id", "user_id", "parent_asin", "rating", "timestamp")
+    return cleaning.dedup_interactions(r)
+
+
+def handle_missing(spark, data_dir):
+    r = _reviews(spark, data_dir).select("review_id", "user_id", "parent_asin", "rating", "title", "text")
+    return cleaning.handle_missing(r)
+
+
+def filter_rating(spark, data_dir):
+    r = _reviews(spark, data_dir).select("review_id", "user_id", "parent_asin", "rating")
+    return cleaning.filter_rating(r, CFG.min_rating, CFG.max_rating)
+
+
+def filter_text_length(spark, data_dir):
+    r = _reviews(spark, data_dir).select("review_id", "text", "title")
+    out = cleaning.filter_text_length(r, CFG.min_text_length, CFG.max_text_length, CFG)
+    return out.select("review_id", "text_clean", "title_clean")
+
+
+def filter_active_users(spark, data_dir):
+    r = _reviews(spark, data_dir).select("review_id", "user_id", "parent_asin")
+    return kc.filter_active_users(r, CFG.min_user_interactions)
+
+
+def filter_popular_items(spark, data_dir):
+    r = _reviews(spark, data_dir).select("review_id", "user_id", "parent_asin")
+    return kc.filter_popular_items(r, CFG.min_item_interactions)
+
+
+# --- k-core -----------------------------------------------------------------------------------
+
+def kcore_filter(spark, data_dir):
+    return _default_kcore(spark, data_dir).edges.select("review_id", "user_id", "parent_asin", "rating")
+
+
+def kcore_fixpoint(spark, data_dir):
+    res = kc.kcore(_kcore_edges(_reviews(spark, data_dir)), CFG.min_user_interactions,
+                   CFG.min_item_interactions, max_rounds=None)
+    return res.edges.select("review_id", "user_id", "parent_asin", "rating")
+
+
+def kcore_by_category(spark, data_dir):
+    edges = _kcore_edges(_reviews(spark, data_dir), extra=("category",))
+    res = kc.kcore(edges, CFG.min_user_interactions, CFG.min_item_interactions, CFG.kcore_max_rounds,
+                   group_cols=["category"])
+    return res.edges.select("review_id", "category", "user_id", "parent_asin")
+
+
+def active_user_rating_profile(spark, data_dir):
+    stats = features.group_stats(_default_kcore(spark, data_dir).edges, "user_id", "user", with_text=False)
+    return stats.select("user_id", *[F.col(f"user_rating_{s}").alias(f"rating_{s}") for s in STAT_COLUMNS])
+
+
+# --- features ---------------------------------------------------------------------------------
+
+def _text_measures(df: DataFrame) -> DataFrame:
+    clean = T.clean_text_from_config(F.col("text"), CFG)
+    return df.withColumn("_clean", clean).withColumns({
+        "text_length": T.code_points(F.col("_clean")), "word_count": T.word_count(F.col("_clean"))}).drop("_clean")
+
+
+def user_stats(spark, data_dir):
+    rows = _text_measures(_complete(_reviews(spark, data_dir), "user_id", "parent_asin", "rating", "text"))
+    return features.user_stats(rows)
+
+
+def item_stats(spark, data_dir):
+    rows = _text_measures(_complete(_reviews(spark, data_dir), "user_id", "parent_asin", "rating", "text"))
+    return features.item_stats(rows)
+
+
+def user_features(spark, data_dir):
+    rows = _complete(_reviews(spark, data_dir), "review_id", "user_id", "parent_asin", "rating")
+    out = features.user_features(rows, with_text=False)
+    return out.select("review_id", "user_id", *[f"user_rating_{s}" for s in STAT_COLUMNS])
+
+
+def item_features(spark, data_dir):
+    rows = _complete(_reviews(spark, data_dir), "review_id", "user_id", "parent_asin", "rating")
+    out = features.item_features(rows, with_text=False)
+    return out.select("review_id", "parent_asin", *[f"item_rating_{s}" for s in STAT_COLUMNS])
+
+
+def attach_item_metadata(spark, data_dir):
+    r = _reviews(spark, data_dir).select("review_id", "parent_asin")
+    out = features.attach_item_metadata(r, _table(spark, data_dir, "item_meta"))
+    return out.select("review_id", "parent_asin", "main_category", "average_rating", "rating_number")
+
+
+def epoch_to_datetime(spark, data_dir):
+    r = _reviews(spark, data_dir).select("review_id", "timestamp")
+    return features.epoch_to_datetime(r, "timestamp", CFG.time_unit)
+
+
+def calendar_features(spark, data_dir):
+    r = _reviews(spark, data_dir).select("review_id", "timestamp")
+    return features.calendar_features(r, "timestamp", CFG.time_unit).drop("timestamp")
+
+
+def days_since_start(spark, data_dir):
+    r = _reviews(spark, data_dir).select("review_id", "timestamp")
+    return features.days_since_start(r, "timestamp", CFG.time_unit).select("review_id", "days_since_start")
+
+
+def text_features(spark, data_dir):
+    r = _reviews(spark, data_dir).select("review_id", "text")
+    return features.text_features(r, "text", CFG).select(
+        "review_id", "text_length", "word_count", "exclamation_count", "question_count", "caps_ratio")
+
+
+def title_features(spark, data_dir):
+    r = _reviews(spark, data_dir).select("review_id", "title")
+    return features.title_features(r, "title", CFG).select(
+        "review_id", "title_clean", "title_length", "title_word_count")
+
+
+def _temporal_split_rows(spark, data_dir, *cols):
+    rows = _complete(_unique_reviews(_reviews(spark, data_dir), "review_id", "user_id", "parent_asin",
+                                     "rating", "timestamp", *cols), "review_id", "user_id", "parent_asin",
+                     "rating", "timestamp", *cols)
+    return sampling.split_temporal(rows, CFG.train_ratio, CFG.val_ratio, "timestamp", CFG.time_unit)
+
+
+def train_only_user_stats(spark, data_dir):
+    split = _temporal_split_rows(spark, data_dir)
+    out = features.train_only_stats(split, "split", "user_id", "train")
+    return out.select("review_id", "user_id", "split", "train_rating_count", "train_rating_mean",
+                      "train_rating_std")
+
+
+def engineer_features(spark, data_dir):
+    r = cleaning.handle_missing(_reviews(spark, data_dir))
+    return features.engineer_features(r, _table(spark, data_dir, "item_meta"), CFG)
+
+
+# --- encoding ---------------------------------------------------------------------------------
+
+def id_mappings(spark, data_dir):
+    r = _reviews(spark, data_dir).select("user_id", "parent_asin")
+    users = dense_index(r, "user_id", "idx").withColumnRenamed("user_id", "key")
+    items = dense_index(r, "parent_asin", "idx").withColumnRenamed("parent_asin", "key")
+    paths = sinks.write_id_mappings(users, items, work_path(spark, "id_mappings"))
+    back_u = spark.read.parquet(paths["user"]).select(F.lit("user").alias("kind"), "key", "idx")
+    back_i = spark.read.parquet(paths["item"]).select(F.lit("item").alias("kind"), "key", "idx")
+    return back_u.unionByName(back_i)
+
+
+def encode_ids(spark, data_dir):
+    edges = _default_kcore(spark, data_dir).edges
+    coded, _, _ = preprocess.encode_ids(edges)
+    return coded.select("review_id", "user_id", "parent_asin", "user_id_encoded", "item_id_encoded")
+
+
+def encode_category(spark, data_dir):
+    meta = _table(spark, data_dir, "item_meta").select("main_category")
+    label = F.coalesce(F.col("main_category"), F.lit("Unknown"))
+    counts = meta.groupBy(label.alias("label")).agg(F.count(F.lit(1)).alias("rows"))
+    codes = dense_index(counts, "label", "category_encoded")
+    return counts.join(codes, "label").select("label", "category_encoded", "rows")
+
+
+def apply_id_mappings(spark, data_dir):
+    r = _reviews(spark, data_dir).select("user_id", "parent_asin")
+    users = dense_index(r, "user_id", "user_idx")
+    items = dense_index(r, "parent_asin", "item_idx")
+    k = _table(spark, data_dir, "kcore_splits").select("user_id", "parent_asin", "category", "split")
+    return (k.join(users, "user_id", "left").join(items, "parent_asin", "left")
+            .select("user_id", "parent_asin", "category", "split", "user_idx", "item_idx"))
+
+
+# --- sampling and splits ----------------------------------------------------------------------
+
+SAMPLE_SIZE = 1000
+
+
+def sample_exact(spark, data_dir):
+    rows = _unique_reviews(_reviews(spark, data_dir), "review_id", "user_id", "parent_asin", "category",
+                           "rating", "text", "timestamp")
+    return sampling.sample_exact(rows, SAMPLE_SIZE, CFG.seed)
+
+
+def balance_categories(spark, data_dir):
+    rows = _unique_reviews(_reviews(spark, data_dir), "review_id", "category", "user_id", "parent_asin", "rating")
+    return sampling.balance_categories(rows, CFG.max_per_category, CFG.seed)
+
+
+def split_temporal(spark, data_dir):
+    rows = _unique_reviews(_reviews(spark, data_dir), "review_id", "timestamp")
+    return sampling.split_temporal(rows, CFG.train_ratio, CFG.val_ratio, "timestamp", CFG.time_unit).select(
+        "review_id", "split")
+
+
+def split_random(spark, data_dir):
+    rows = _unique_reviews(_reviews(spark, data_dir), "review_id", "rating")
+    return sampling.split_random(rows, CFG.train_ratio, CFG.val_ratio, CFG.seed).select("review_id", "split")
+
+
+# --- quality ----------------------------------------------------------------------------------
+
+TABLES = ("reviews", "review_json", "item_meta", "kcore_splits", "category_catalog")
+
+
+def check_columns(spark, data_dir):
+    return quality.check_columns(spark, {t: _table(spark, data_dir, t) for t in TABLES})
+
+
+def check_rating_range(spark, data_dir):
+    return quality.check_rating_range(_reviews(spark, data_dir))
+
+
+def check_empty_text(spark, data_dir):
+    return quality.check_empty_text(_reviews(spark, data_dir)).select(
+        "category", "rows", "empty_texts", "empty_share", "passed")
+
+
+def check_duplicates(spark, data_dir):
+    return quality.check_duplicates(_reviews(spark, data_dir))
+
+
+def validate_table(spark, data_dir):
+    return quality.validate_table(_reviews(spark, data_dir))
+
+
+# --- reports ----------------------------------------------------------------------------------
+
+def dataset_summary(spark, data_dir):
+    return reports.dataset_summary(_reviews(spark, data_dir), CFG)
+
+
+def category_stats(spark, data_dir, categories=None, sample_size=None):
+    reviews = _reviews(spark, data_dir)
+    catalog = _table(spark, data_dir, "category_catalog")
+    wanted = list(categories) if categories is not None else readers.configured_categories(catalog)[:5]
+    n = sample_size or CFG.stats_sample_size
+    loaded = readers.scan_categories(reviews, wanted, n, CFG.seed)
+    d = loaded.data
+    stats = d.groupBy("category").agg(
+        F.count(F.lit(1)).alias("total_records"),
+        F.count_distinct("user_id").alias("unique_users"),
+        F.count_distinct("parent_asin").alias("unique_items"),
+        F.avg(nan_to_null(F.col("rating"))).alias("avg_rating"),
+        F.avg(F.length("text")).cast("double").alias("avg_text_length"))
+    hist = reports.rating_histogram(d, ["category"])
+    req = spark.createDataFrame([(c,) for c in wanted], "category string")
+    out = req.join(stats, "category", "left").join(hist, "category", "left")
+    err = F.col("total_records").isNull()
+    return out.select(
+        "category",
+        F.coalesce("total_records", F.lit(0)).cast("bigint").alias("total_records"),
+        F.coalesce("unique_users", F.lit(0)).cast("bigint").alias("unique_users"),
+        F.coalesce("unique_items", F.lit(0)).cast("bigint").alias("unique_items"),
+        "avg_rating",
+        F.coalesce("rating_histogram", F.lit("{}")).alias("rating_histogram"),
+        "avg_text_length",
+        F.when(err, 1).otherwise(0).cast("int").alias("has_error"),
+        F.when(err, F.concat(F.lit("no review data for category "), F.col("category"))).alias("error_message"))
+
+
+def density_stats(spark, data_dir):
+    return reports.density_stats(_table(spark, data_dir, "kcore_splits"))
+
+
+def rating_distribution(spark, data_dir):
+    return reports.rating_distribution(_reviews(spark, data_dir))
+
+
+def category_counts(spark, data_dir):
+    return reports.category_counts(_reviews(spark, data_dir))
+
+
+def degree_stats(spark, data_dir):
+    return reports.degree_stats(_reviews(spark, data_dir))
+
+
+def retention_report(spark, data_dir):
+    reviews = _reviews(spark, data_dir).select("review_id", "user_id", "parent_asin", "rating", "text")
+    cleaned, stages = preprocess.clean_stage(reviews, CFG)
+    edges = cleaning.filter_rating(cleaned.select("review_id", "user_id", "parent_asin", "rating"),
+                                   CFG.min_rating, CFG.max_rating)
+    core = kc.kcore(edges, CFG.min_user_interactions, CFG.min_item_interactions, CFG.kcore_max_rounds)
+    stages.append(("rating", core.input_rows))
+    stages += [(f"kcore_round_{r.round}", r.rows_after_items) for r in core.rounds]
+    return reports.stage_report(spark, stages)
+
+
+def metadata_coverage(spark, data_dir):
+    return reports.metadata_coverage(_reviews(spark, data_dir), _table(spark, data_dir, "item_meta"))
+
+
+def text_filter_report(spark, data_dir):
+    return reports.text_filter_report(_reviews(spark, data_dir).select("category", "text"), CFG)
+
+
+def approx_category_cardinality(spark, data_dir):
+    return reports.approx_cardinality(_reviews(spark, data_dir))
+
+
+def approx_text_length_quantiles(spark, data_dir):
+    return reports.approx_length_quantiles(_reviews(spark, data_dir))
+
+
+# --- sources and sinks ------------------------------------------------------------------------
+
+def scan_category(spark, data_dir, category=None, sample_size=None):
+    reviews = _reviews(spark, data_dir)
+    if category is None:
+        first = readers.list_categories(reviews).first()
+        category = first[0] if first else ""
+    return readers.scan_category(reviews, category, sample_size, CFG.seed).select(*REVIEW_COLUMNS)
+
+
+def load_categories(spark, data_dir, categories=None, sample_size_per_category=None):
+    reviews = _reviews(spark, data_dir)
+    catalog = _table(spark, data_dir, "category_catalog")
+    wanted = list(categories) if categories is not None else readers.configured_categories(catalog)
+    return readers.scan_categories(reviews, wanted, sample_size_per_category, CFG.seed).data.select(*REVIEW_COLUMNS)
+
+
+def scan_directory(spark, data_dir):
+    return readers.scan_directory(_reviews(spark, data_dir), _table(spark, data_dir, "kcore_splits"))
+
+
+def list_categories(spark, data_dir):
+    return readers.list_categories(_reviews(spark, data_dir), _table(spark, data_dir, "category_catalog"))
+
+
+def write_interactions(spark, data_dir, categories=None):
+    reviews = _reviews(spark, data_dir).select(*REVIEW_COLUMNS)
+    path = sinks.write_interactions(reviews, work_path(spark, "interactions"), categories)
+    return sinks.read_partitioned(spark, path, reviews)
+
+
+def conform_columns(spark, data_dir):
+    return conform.conform_columns(_table(spark, data_dir, "kcore_splits"))
+
+
+def coerce_numeric(spark, data_dir):
+    k = _table(spark, data_dir, "kcore_splits")
+    return conform.coerce_numeric(k, strict=False).select(
+        "user_id", "parent_asin", "rating", "timestamp", "category", "split")
+
+
+def coerce_verified(spark, data_dir):
+    r = _reviews(spark, data_dir).select("review_id", "verified_purchase")
+    return conform.coerce_verified(r)
+
+
+def union_splits(spark, data_dir, category=None):
+    k = _table(spark, data_dir, "kcore_splits")
+    if category is None:
+        first = k.select("category").distinct().orderBy("category").first()
+        category = first[0] if first else ""
+    return conform.union_splits(k, category)
+
+
+def union_categories(spark, data_dir):
+    reviews = _reviews(spark, data_dir).select(*REVIEW_COLUMNS)
+    k = _table(spark, data_dir, "kcore_splits")
+    full = reviews.join(F.broadcast(k.select("category").distinct()), "category", "left_anti")
+    typed = conform.coerce_numeric(k)
+    out = conform.union_categories(full, typed)
+    return out.select(*REVIEW_COLUMNS, "split")
+
+
+def ingest_review_json(spark, data_dir):
+    lines = _table(spark, data_dir, "review_json")
+    base = work_path(spark, "review_json_ingest")
+    res = ingest.ingest_review_json(lines, f"{base}/reviews", f"{base}/quarantine")
+    return res.read(spark).select(*ingest.REVIEW_JSON_COLUMNS)
+
+
+def ingest_item_metadata(spark, data_dir):
+    meta = _table(spark, data_dir, "item_meta")
+    path, _ = ingest.ingest_item_metadata(meta, work_path(spark, "item_meta"))
+    return spark.read.parquet(path).select(*meta.columns)
+
+
+# --- text -------------------------------------------------------------------------------------
+
+def _text_job(spark, data_dir, fn, out):
+    r = _reviews(spark, data_dir).select("review_id", "text")
+    return r.select("review_id", fn(F.col("text")).alias(out))
+
+
+def clean_text(spark, data_dir):
+    return _text_job(spark, data_dir, lambda c: T.clean_text_from_config(c, CFG), "text_clean")
+
+
+def unescape_html(spark, data_dir):
+    return _text_job(spark, data_dir, T.unescape_html, "text_unescaped")
+
+
+def strip_tags(spark, data_dir):
+    return _text_job(spark, data_dir, lambda c: T.strip_tags(T.unescape_html(c)), "text_untagged")
+
+
+def strip_urls(spark, data_dir, url_mode="full"):
+    return _text_job(spark, data_dir, lambda c: T.strip_urls(c, url_mode), "text_no_urls")
+
+
+def strip_special(spark, data_dir):
+    return _text_job(spark, data_dir, T.strip_special, "text_plain")
+
+
+def tokenize_text(spark, data_dir):
+    return _text_job(spark, data_dir, lambda c: T.tokenize(T.clean_text_from_config(c, CFG)), "tokens")
+
+
+def remove_stopwords(spark, data_dir):
+    toks = tokenize_text(spark, data_dir)
+    kept = toks.withColumn("tokens_kept", T.remove_stopwords(F.col("tokens")))
+    return kept.select("review_id", "tokens_kept", F.array_join("tokens_kept", " ").alias("text_kept"))
+
+
+def stem_words(spark, data_dir):
+    toks = tokenize_text(spark, data_dir)
+    stems = toks.withColumn("stems", T.stem_words(F.col("tokens")))
+    return stems.select("review_id", "stems", F.array_join("stems", " ").alias("text_stemmed"))
+
+
+# --- pipelines --------------------------------------------------------------------------------
+
+def preprocess_reviews(spark, data_dir):
+    res = preprocess.preprocess(_reviews(spark, data_dir), _table(spark, data_dir, "item_meta"), CFG)
+    return res.data
+
+
+def prepare_training_data(spark, data_dir):
+    res = training_data.prepare_training_data(_reviews(spark, data_dir), _table(spark, data_dir, "kcore_splits"),
+                                              work_path(spark, "training_data"), CFG.max_per_category, CFG.seed)
+    return res.data
+
+
+def build_kcore_dataset(spark, data_dir):
+    res = kcore_dataset.build_kcore_dataset(_table(spark, data_dir, "kcore_splits"),
+                                            _table(spark, data_dir, "category_catalog"),
+                                            max_samples=CFG.kcore_max_samples, strict=False, seed=CFG.seed,
+                                            output_dir=work_path(spark, "kcore_dataset"))
+    return spark.read.parquet(res.path).select(*kcore_dataset.OUTPUT_COLUMNS)
+
+
+def explore_categories(spark, data_dir):
+    res = explore.explore_categories(_reviews(spark, data_dir), _table(spark, data_dir, "category_catalog"),
+                                     work_path(spark, "explore"))
+    return res.profile
