@@ -3,7 +3,7 @@
 import pytest
 
 from reviewprep.jobs import (cleaning, encoding, features, kcore, pipelines, quality, reports, sampling,
-                             sources, text)
+                             sources, streaming, text)
 from tests.compare import assert_matches_sql
 
 CASES = [
@@ -59,3 +59,15 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_reference_sql(spark, sf001, job, sql):
     assert_matches_sql(job(spark, sf001), sql, sf001)
+
+
+STREAM_CASES = [
+    (streaming.stream_ingest_reviews, streaming.DISTINCT_REVIEWS_SQL),
+    (streaming.stream_validation_counts, streaming.RUNNING_QUALITY_SQL),
+    (streaming.stream_daily_counts, streaming.DAILY_COUNTS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", STREAM_CASES, ids=[c[0].__name__ for c in STREAM_CASES])
+def test_stream_job_matches_reference_sql(spark, sf001, job, sql):
+    assert_matches_sql(job(spark, sf001), sql, sf001)
