@@ -2,7 +2,7 @@
 
 import pytest
 
-from reviewprep.jobs import (cleaning, encoding, features, kcore, pipelines, quality, reports, sampling,
+from reviewprep.jobs import (cleaning, encoding, evaluation, features, kcore, pipelines, quality, reports, sampling,
                              sources, streaming, text)
 from tests.compare import assert_matches_sql
 
@@ -53,6 +53,7 @@ CASES = [
     (pipelines.prepare_training_data, pipelines.UNCAPPED_TRAINING_ROWS_SQL),
     (pipelines.build_kcore_dataset, pipelines.DEFAULT_DENSE_SETS_SQL),
     (pipelines.explore_categories, pipelines.CATEGORY_PROFILE_SQL),
+    (evaluation.popularity_baseline_eval, evaluation.POPULARITY_METRICS_SQL),
 ]
 
 

@@ -214,3 +214,23 @@ def test_preprocess_pipeline_columns(spark, sf001):
     codes = sorted(r[1] for r in rows)
     assert codes == list(range(len(codes)))
     assert [r[1] for r in sorted(rows)] == list(range(len(rows)))
+
+
+def test_factor_model_beats_item_means_and_is_repeatable(spark, sf001):
+    from reviewprep.jobs._common import default_kcore, reviews
+    from reviewprep.operators import evaluation
+    from reviewprep.operators.sampling import split_temporal
+
+    core = default_kcore(spark, sf001).edges
+    timed = core.join(reviews(spark, sf001).select("review_id", "timestamp").dropDuplicates(["review_id"]),
+                      "review_id")
+    split = split_temporal(timed).cache()
+    first = evaluation.factorize_ratings(split, rank=128, seed=42)
+    q = evaluation.item_mean_rmse(split, first.predictions).first()
+    assert q["rows"] > 0 and q["model_rmse"] <= q["item_mean_rmse"]
+    preds = {r[0]: r[1] for r in first.predictions.collect()}
+    assert all(1.0 <= v <= 5.0 for v in preds.values())
+    again = {r[0]: r[1] for r in evaluation.factorize_ratings(split, rank=128, seed=42).predictions.collect()}
+    assert preds.keys() == again.keys()
+    assert all(abs(preds[k] - again[k]) < 1e-6 for k in preds)
+    assert first.user_factors.first()["features"].__len__() == 128
