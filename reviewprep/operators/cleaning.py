@@ -81,7 +81,13 @@ def add_clean_text(df: DataFrame, cfg=None, text_col: str = "text",
 def filter_text_length(df: DataFrame, min_length: int = 10, max_length: int = 2000,
                        cfg=None) -> DataFrame:
     """Clean text and title, then keep rows whose cleaned text has ``min..max`` code points."""
-    out = df if "text_clean" in df.columns else add_clean_text(df, cfg)
+    if "text_clean" in df.columns:
+        out = df
+    else:
+        # The cleaned columns are computed once, before the filter; otherwise the filter is
+        # pushed below the projection and the cleaning chain runs twice.
+        from reviewprep.session import materialize
+        out = materialize(add_clean_text(df, cfg))
     return out.filter(code_points(F.col("text_clean")).between(min_length, max_length))
 
 

@@ -4,8 +4,10 @@ The loop runs on a narrow edge table. Each step aggregates degrees (partial aggr
 ``(key, count)`` pairs are shuffled), writes the keys that fall below the threshold to the
 checkpoint folder, and removes their edges with an anti-join. When the removed-key table is
 small (its row count is known, so the size is proven) the anti-join is a broadcast and the
-edges are not shuffled at all; otherwise it is a shuffle join, after which the edges are
-materialised so later steps do not repeat it. The stop rule needs no extra pass: a step removed
+edges are not shuffled at all; otherwise it is a shuffle join. The surviving edges are
+written to the checkpoint folder too, so every step starts from a plan without lineage: plan
+size stays constant however many rounds run, and a lost executor costs one step, not the
+loop. The stop rule needs no extra pass: a step removed
 rows exactly when it found a key below its threshold.
 """
 
@@ -14,13 +16,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reviewprep.session import materialize
 
 DEFAULT_BROADCAST_KEYS = 2_000_000
-MAX_BROADCAST_CHAIN = 8
 
 
 @dataclass
@@ -53,17 +54,22 @@ class KCoreResult:
 
 
 def _prune_step(edges: DataFrame, keys: list[str], k: int, broadcast_keys: int):
-    """Remove edges whose key has fewer than ``k`` edges. Returns (edges, keys removed, rows removed, shuffled)."""
+    """Remove edges whose key has fewer than ``k`` edges.
+
+    Returns (edges, keys removed, rows removed). The removed keys are written to the checkpoint
+    folder, and their count and row total are observed during that write, so the step costs
+    one pass over the edges plus the write of the surviving edges.
+    """
     deg = edges.groupBy(*keys).agg(F.count(F.lit(1)).alias("_deg"))
-    bad = materialize(deg.filter(F.col("_deg") < k))
-    stats = bad.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("_deg"), F.lit(0)).alias("rows")).first()
-    n_bad, rows_removed = int(stats["n"]), int(stats["rows"])
+    obs = Observation("removed_keys")
+    bad = materialize(deg.filter(F.col("_deg") < k).observe(
+        obs, F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("_deg"), F.lit(0)).alias("rows")))
+    n_bad, rows_removed = int(obs.get["n"]), int(obs.get["rows"])
     if n_bad == 0:
-        return edges, 0, 0, False
+        return edges, 0, 0
     bad_keys = bad.select(*keys)
-    if n_bad <= broadcast_keys:
-        return edges.join(F.broadcast(bad_keys), keys, "left_anti"), n_bad, rows_removed, False
-    return edges.join(bad_keys, keys, "left_anti"), n_bad, rows_removed, True
+    right = F.broadcast(bad_keys) if n_bad <= broadcast_keys else bad_keys
+    return materialize(edges.join(right, keys, "left_anti")), n_bad, rows_removed
 
 
 def kcore(
@@ -88,23 +94,14 @@ def kcore(
     cur = materialize(edges.filter(F.col(user_col).isNotNull() & F.col(item_col).isNotNull()))
     n = cur.count()
     result = KCoreResult(edges=cur, input_rows=n)
-    chain = 0
     r = 0
     while max_rounds is None or r < max_rounds:
         r += 1
-        cur, nu, ru, shuffled_u = _prune_step(cur, group_cols + [user_col], min_user, broadcast_keys)
+        cur, nu, ru = _prune_step(cur, group_cols + [user_col], min_user, broadcast_keys)
         n -= ru
-        if shuffled_u:
-            cur, chain = materialize(cur), 0
-        elif nu:
-            chain += 1
         rows_after_users = n
-        cur, ni, ri, shuffled_i = _prune_step(cur, group_cols + [item_col], min_item, broadcast_keys)
+        cur, ni, ri = _prune_step(cur, group_cols + [item_col], min_item, broadcast_keys)
         n -= ri
-        if shuffled_i or chain >= MAX_BROADCAST_CHAIN:
-            cur, chain = materialize(cur), 0
-        elif ni:
-            chain += 1
         result.rounds.append(KCoreRound(r, rows_after_users, n, nu, ni))
         if nu == 0 and ni == 0:
             result.converged = True

@@ -49,12 +49,12 @@ def clean_stage(reviews: DataFrame, cfg: PrepConfig, order_col: str = "review_id
     inp, o_in = _observed(reviews, "input")
     d, o_dedup = _observed(dedup_interactions(inp, order_col=order_col), "dedup")
     d, o_missing = _observed(handle_missing(d), "missing")
-    d = add_clean_text(d, cfg)
+    # Materialise before the length filter: a filter on a computed column is pushed below its
+    # projection, which would run the cleaning chain (and its Python step) twice.
+    d = materialize(add_clean_text(d, cfg))
     d = d.filter(code_points(F.col("text_clean")).between(cfg.min_text_length, cfg.max_text_length))
-    d, o_text = _observed(d, "text_length")
-    d = materialize(d)
     stages = [("input", o_in.get["rows"]), ("dedup", o_dedup.get["rows"]),
-              ("missing", o_missing.get["rows"]), ("text_length", o_text.get["rows"])]
+              ("missing", o_missing.get["rows"]), ("text_length", d.count())]
     return d, stages
 
 
@@ -88,7 +88,9 @@ def preprocess(reviews: DataFrame, meta: DataFrame | None = None, cfg: PrepConfi
     core = kcore(edges, cfg.min_user_interactions, cfg.min_item_interactions, cfg.kcore_max_rounds)
     stages.append(("rating", core.input_rows))
     stages += [(f"kcore_round_{r.round}", r.rows_after_items) for r in core.rounds]
-    kept = cleaned.join(core.edges.select(order_col), order_col, "left_semi")
+    # Written once: the feature step reads these rows for the row output and for three
+    # aggregations (time origin, user and item statistics).
+    kept = materialize(cleaned.join(core.edges.select(order_col), order_col, "left_semi"))
     feats = engineer_features(kept, meta, cfg)
     coded, user_map, item_map = encode_ids(feats)
     category_map = None
