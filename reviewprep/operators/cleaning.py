@@ -86,8 +86,8 @@ def filter_text_length(df: DataFrame, min_length: int = 10, max_length: int = 20
     else:
         # The cleaned columns are computed once, before the filter; otherwise the filter is
         # pushed below the projection and the cleaning chain runs twice.
-        from reviewprep.session import materialize
-        out = materialize(add_clean_text(df, cfg))
+        from reviewprep.session import write_temp_table
+        out = write_temp_table(add_clean_text(df, cfg), "cleaned_text")
     return out.filter(code_points(F.col("text_clean")).between(min_length, max_length))
 
 

@@ -31,12 +31,15 @@ def calendar_features(df: DataFrame, time_col: str = "timestamp", unit: str = "m
 
 def days_since_start(df: DataFrame, time_col: str = "timestamp", unit: str = "ms",
                      out: str = "days_since_start") -> DataFrame:
-    """Whole 24-hour periods since the table's earliest valid event time (a broadcast scalar)."""
+    """Whole 24-hour periods since the table's earliest valid event time.
+
+    The earliest time is one scalar, computed by a global aggregate and used as a literal.
+    """
     ms = epoch_ms(F.col(time_col), unit)
-    start = df.agg(F.min(ms).alias("_start"))
-    return (df.crossJoin(F.broadcast(start))
-            .withColumn(out, F.floor((ms - F.col("_start")) / F.lit(86_400_000)).cast("bigint"))
-            .drop("_start"))
+    start = df.agg(F.min(ms)).first()[0]
+    if start is None:
+        return df.withColumn(out, F.lit(None).cast("bigint"))
+    return df.withColumn(out, F.floor((ms - F.lit(int(start))) / F.lit(86_400_000)).cast("bigint"))
 
 
 def temporal_features(df: DataFrame, time_col: str = "timestamp", unit: str = "ms") -> DataFrame:

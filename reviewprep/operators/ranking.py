@@ -69,19 +69,24 @@ def rank_segments(
     """Add ``segment_col``: how many of the row's group cuts its 0-based position reaches.
 
     ``order`` must be a total order within each group and ``bucket`` must be non-decreasing
-    along it. ``cuts`` holds one row per group with the cut positions in ``cut_cols``; a
-    group absent from ``cuts`` gets segment 0. Positions [0, c1) are segment 0, [c1, c2)
+    along it. ``cuts`` holds one row per group with the cut positions in ``cut_cols`` (it is
+    built from driver-side quotas, one row per group, and broadcast); a group absent from
+    ``cuts`` gets segment 0. Positions [0, c1) are segment 0, [c1, c2)
     segment 1, and so on.
     """
     g = list(group_cols)
     order = [_as_sort(c) for c in order]
     cut_cols = list(cut_cols)
+    keep = [*df.columns, segment_col]
+    if not g:
+        df = df.withColumn("_g", F.lit(0))
+        cuts = cuts.withColumn("_g", F.lit(0))
+        g = ["_g"]
     d = df.withColumn("_b", bucket)
     hist = d.groupBy(*g, "_b").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*g).orderBy("_b") if g else Window.orderBy("_b")
+    w = Window.partitionBy(*g).orderBy("_b")
     hist = hist.withColumn("_before", F.sum("_n").over(w) - F.col("_n"))
-    hist = hist.join(F.broadcast(cuts.select(*g, *cut_cols)), g, "left") if g else hist.crossJoin(
-        F.broadcast(cuts.select(*cut_cols)))
+    hist = hist.join(F.broadcast(cuts.select(*g, *cut_cols)), g, "left")
     base = sum((F.when(F.col("_before") >= F.col(c), 1).otherwise(0) for c in cut_cols), F.lit(0))
     inside = F.lit(False)
     for c in cut_cols:
@@ -106,7 +111,6 @@ def rank_segments(
             "_pos", F.col("_before") + F.col("_grank") - F.col("_start")).drop("_grank", "_start")
     seg = sum((F.when(F.col("_pos") >= F.col(c), 1).otherwise(0) for c in cut_cols), F.lit(0))
     slow = slow.withColumn(segment_col, seg)
-    keep = [*df.columns, segment_col]
     return fast.select(*keep).unionByName(slow.select(*keep))
 
 

@@ -51,7 +51,8 @@ def dataset_summary(df: DataFrame, cfg: PrepConfig | None = None) -> DataFrame:
         aggs.append(F.sort_array(F.collect_set("category")).alias("categories"))
     main = df.agg(*aggs).withColumn("sparsity", _sparsity(
         F.col("total_interactions"), F.col("unique_users"), F.col("unique_items")))
-    out = main.crossJoin(F.broadcast(rating_histogram(df)))
+    hist = rating_histogram(df).withColumn("_one", F.lit(1))
+    out = main.withColumn("_one", F.lit(1)).join(hist, "_one").drop("_one")
     order = ["total_interactions", "unique_users", "unique_items", "sparsity", "avg_rating",
              "rating_histogram", "avg_text_length", "min_datetime", "max_datetime", "categories"]
     return out.select(*[c for c in order if c in out.columns])
@@ -83,7 +84,7 @@ def rating_distribution(df: DataFrame, category_col: str = "category") -> DataFr
     totals = agg.filter(F.col("_gr") == 1).select(
         F.col(category_col).alias("_tc"), F.col("_gc").alias("_tgc"), F.col("rows").alias("_total"))
     detail = agg.filter((F.col("_gr") == 0) & F.col("rating").isNotNull())
-    joined = detail.join(F.broadcast(totals), (detail["_gc"] == totals["_tgc"])
+    joined = detail.join(totals, (detail["_gc"] == totals["_tgc"])
                          & detail[category_col].eqNullSafe(totals["_tc"]))
     return joined.select(
         F.when(F.col("_gc") == 0, F.col(category_col)).alias(category_col), "rating", "rows",

@@ -15,9 +15,10 @@ from reviewprep.operators.kcore import KCoreResult, kcore
 from reviewprep.operators.quality import require_columns
 from reviewprep.operators.ranking import dense_index
 from reviewprep.operators.reports import dataset_summary, stage_report
-from reviewprep.session import materialize
+from reviewprep.session import write_temp_table
 
 PIPELINE_REQUIRED = ("user_id", "parent_asin", "rating", "text", "timestamp")
+BROADCAST_LABELS = 1_000_000
 
 
 @dataclass
@@ -51,7 +52,7 @@ def clean_stage(reviews: DataFrame, cfg: PrepConfig, order_col: str = "review_id
     d, o_missing = _observed(handle_missing(d), "missing")
     # Materialise before the length filter: a filter on a computed column is pushed below its
     # projection, which would run the cleaning chain (and its Python step) twice.
-    d = materialize(add_clean_text(d, cfg))
+    d = write_temp_table(add_clean_text(d, cfg), "cleaned_reviews")
     d = d.filter(code_points(F.col("text_clean")).between(cfg.min_text_length, cfg.max_text_length))
     stages = [("input", o_in.get["rows"]), ("dedup", o_dedup.get["rows"]),
               ("missing", o_missing.get["rows"]), ("text_length", d.count())]
@@ -72,8 +73,10 @@ def encode_category(df: DataFrame, col: str = "main_category", out: str = "categ
     """Dense codes for store categories, null as 'Unknown'; returns (rows, label table)."""
     label = F.coalesce(F.col(col), F.lit(unknown))
     labels = dense_index(df.select(label.alias("label")), "label", out)
-    coded = df.withColumn("_label", label).join(F.broadcast(labels.withColumnRenamed("label", "_label")),
-                                               "_label", "left").drop("_label")
+    right = labels.withColumnRenamed("label", "_label")
+    if labels.count() <= BROADCAST_LABELS:
+        right = F.broadcast(right)
+    coded = df.withColumn("_label", label).join(right, "_label", "left").drop("_label")
     return coded, labels
 
 
@@ -90,7 +93,7 @@ def preprocess(reviews: DataFrame, meta: DataFrame | None = None, cfg: PrepConfi
     stages += [(f"kcore_round_{r.round}", r.rows_after_items) for r in core.rounds]
     # Written once: the feature step reads these rows for the row output and for three
     # aggregations (time origin, user and item statistics).
-    kept = materialize(cleaned.join(core.edges.select(order_col), order_col, "left_semi"))
+    kept = write_temp_table(cleaned.join(core.edges.select(order_col), order_col, "left_semi"), "kcore_reviews")
     feats = engineer_features(kept, meta, cfg)
     coded, user_map, item_map = encode_ids(feats)
     category_map = None

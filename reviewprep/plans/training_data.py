@@ -12,7 +12,7 @@ from reviewprep.operators.ranking import dense_index
 from reviewprep.operators.reports import (category_counts, dataset_summary, degree_stats,
                                           rating_distribution)
 from reviewprep.operators.sampling import sample_per_group
-from reviewprep.session import materialize
+from reviewprep.session import small_values, write_temp_table
 from reviewprep.sources.conform import coerce_verified
 from reviewprep.sources.sinks import write_id_mappings, write_interactions
 
@@ -38,8 +38,8 @@ class TrainingData:
 
 def combine_sources(reviews: DataFrame, kcore: DataFrame) -> DataFrame:
     """Full-review rows of categories without a dense set, plus every dense-set row, typed alike."""
-    dense = kcore.select("category").distinct()
-    full = reviews.join(F.broadcast(dense), "category", "left_anti")
+    dense = small_values(kcore, "category")
+    full = reviews.filter(~F.col("category").isin(dense))
     left = full.select(
         "category", "user_id", "parent_asin", parse_double(F.col("rating"), reviews.schema["rating"].dataType).alias("rating"),
         parse_long(F.col("timestamp"), reviews.schema["timestamp"].dataType).alias("timestamp"),
@@ -62,7 +62,8 @@ def prepare_training_data(reviews: DataFrame, kcore: DataFrame, output_dir: str,
         raise NoSourceRowsError("no source rows: neither reviews nor dense sets hold data")
     identity = ["review_id", "split", "user_id", "parent_asin", "rating", "timestamp", "title", "text",
                 "verified_purchase"]
-    capped = materialize(sample_per_group(rows, max_per_category, ["category"], identity, seed))
+    capped = write_temp_table(sample_per_group(rows, max_per_category, ["category"], identity, seed),
+                              "capped_interactions")
     user_map = dense_index(capped, "user_id", "user_idx")
     item_map = dense_index(capped, "parent_asin", "item_idx")
     out = (capped.join(user_map, "user_id", "left").join(item_map, "parent_asin", "left")

@@ -42,3 +42,26 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def write_temp_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet below the checkpoint folder and read it back.
+
+    For wide intermediate rows (review text): Parquet is compressed and columnar, so later
+    readers prune columns, which a serialized checkpoint cannot do.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def small_values(df: DataFrame, col: str, limit: int = 100_000) -> list:
+    """The distinct values of a dimension-like column (categories, labels), collected.
+
+    Raises when there are more than ``limit``; callers use the list as a filter, which Spark
+    pushes into the scan and uses to prune partitions.
+    """
+    rows = df.select(col).distinct().limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"more than {limit} distinct values in {col}")
+    return [r[0] for r in rows]

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewprep.operators.sampling import sample_per_group
+from reviewprep.session import small_values
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -74,8 +75,8 @@ def scan_directory(reviews: DataFrame, kcore: DataFrame,
     Adds ``source`` ('kcore' or 'reviews'); ``review_id`` is null for dense-set rows. The set of
     dense categories is a distinct over a category column, joined as a broadcast anti-join.
     """
-    dense = kcore.select("category").distinct()
-    full = reviews.join(F.broadcast(dense), "category", "left_anti")
+    dense = small_values(kcore, "category")
+    full = reviews.filter(~F.col("category").isin(dense))
     left = full.select("category", F.lit("reviews").alias("source"), *columns,
                        F.col("review_id").cast("bigint"))
     right = kcore.select("category", F.lit("kcore").alias("source"), *columns,
