@@ -62,6 +62,11 @@ def test_job_matches_reference_sql(spark, sf001, job, sql):
     assert_matches_sql(job(spark, sf001), sql, sf001)
 
 
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
+    assert_matches_sql(job(spark, odd_dir), sql, odd_dir)
+
+
 STREAM_CASES = [
     (streaming.stream_ingest_reviews, streaming.DISTINCT_REVIEWS_SQL),
     (streaming.stream_validation_counts, streaming.RUNNING_QUALITY_SQL),
