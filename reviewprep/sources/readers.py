@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,3 +83,43 @@ def scan_directory(reviews: DataFrame, kcore: DataFrame,
     right = kcore.select("category", F.lit("kcore").alias("source"), *columns,
                          F.lit(None).cast("bigint").alias("review_id"))
     return left.unionByName(right)
+
+
+FILE_LAYOUT_PATTERN = r"([^/]+)_(reviews|5core)\.parquet"
+
+
+def read_category_files(spark: SparkSession, data_dir: str, combined_label: str = "combined") -> DataFrame:
+    """Rows of a folder holding one file per category and layout: ``{category}_reviews.parquet``
+    (full reviews) and ``{category}_5core.parquet`` (a ready-made dense set).
+
+    The category comes from the file name, read from each row's ``_metadata.file_path``; a
+    category column already in the data is kept. A category with a dense-set file takes its
+    rows from it only. Both layouts are read separately and appended by column name, text
+    columns absent from dense sets becoming ''. The dense-set file of all categories,
+    ``combined_5core.parquet``, is labelled ``combined_label``.
+    """
+    from reviewprep.sources.conform import conform_columns
+
+    base = data_dir.rstrip("/")
+
+    def read(layout: str) -> DataFrame | None:
+        try:
+            df = spark.read.parquet(f"{base}/*_{layout}.parquet")
+        except AnalysisException:
+            return None
+        label = F.regexp_extract(F.col("_metadata.file_path"), FILE_LAYOUT_PATTERN + "$", 1)
+        label = F.when(label == "combined", F.lit(combined_label)).otherwise(label)
+        if "category" in df.columns:
+            label = F.coalesce(F.col("category"), label)
+        return df.withColumn("category", label)
+
+    full, dense = read("reviews"), read("5core")
+    if dense is None and full is None:
+        return spark.createDataFrame([], "category string")
+    if dense is None:
+        return full
+    dense = conform_columns(dense)
+    if full is None:
+        return dense
+    dense_cats = small_values(dense, "category")
+    return full.filter(~F.col("category").isin(dense_cats)).unionByName(dense, allowMissingColumns=True)
