@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from reviewprep.jobs._common import CFG, VALID_RATING_SQL, FIRST_ROWS_SQL, reviews
 from reviewprep.operators import cleaning, kcore as kc
+from reviewprep.session import spread_rows
 
 
 def dedup_interactions(spark, data_dir):
@@ -39,7 +40,7 @@ WHERE {VALID_RATING_SQL} AND rating BETWEEN 1.0 AND 5.0"""
 
 def filter_text_length(spark, data_dir):
     """Cleaned text and title of rows whose cleaned text has 10 to 2000 code points."""
-    r = reviews(spark, data_dir).select("review_id", "text", "title")
+    r = spread_rows(reviews(spark, data_dir).select("review_id", "text", "title"))
     out = cleaning.filter_text_length(r, CFG.min_text_length, CFG.max_text_length, CFG)
     return out.select("review_id", "text_clean", "title_clean")
 

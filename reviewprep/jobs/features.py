@@ -8,11 +8,12 @@ from reviewprep.functions import text as T
 from reviewprep.jobs._common import (CFG, EPOCH_MS_SQL, STAT_COLUMNS, VALID_RATING_SQL, complete, reviews,
                                      round3, table, unique_reviews)
 from reviewprep.operators import cleaning, features, sampling
+from reviewprep.session import spread_rows
 
 
 def _text_measures(df):
     clean = T.clean_text_from_config(F.col("text"), CFG)
-    return df.withColumn("_clean", clean).withColumns({
+    return spread_rows(df).withColumn("_clean", clean).withColumns({
         "text_length": T.code_points(F.col("_clean")), "word_count": T.word_count(F.col("_clean"))}).drop("_clean")
 
 
@@ -102,14 +103,14 @@ SELECT review_id, CAST(floor((ms - min(ms) OVER ()) / 86400000) AS BIGINT) AS da
 
 def text_features(spark, data_dir):
     """Cleaned length and word count; raw '!' and '?' counts and capital share."""
-    r = reviews(spark, data_dir).select("review_id", "text")
+    r = spread_rows(reviews(spark, data_dir).select("review_id", "text"))
     return features.text_features(r, "text", CFG).select(
         "review_id", "text_length", "word_count", "exclamation_count", "question_count", "caps_ratio")
 
 
 def title_features(spark, data_dir):
     """Cleaned title with its length and word count."""
-    r = reviews(spark, data_dir).select("review_id", "title")
+    r = spread_rows(reviews(spark, data_dir).select("review_id", "title"))
     return features.title_features(r, "title", CFG).select(
         "review_id", "title_clean", "title_length", "title_word_count")
 

@@ -8,12 +8,13 @@ from reviewprep.functions.numeric import nan_to_null
 from reviewprep.jobs._common import CFG, VALID_RATING_SQL, reviews, table
 from reviewprep.operators import cleaning, kcore as kc, reports
 from reviewprep.plans import preprocess
+from reviewprep.session import spread_rows
 from reviewprep.sources import readers
 
 
 def dataset_summary(spark, data_dir):
     """One-row summary of the reviews table."""
-    return reports.dataset_summary(reviews(spark, data_dir), CFG)
+    return reports.dataset_summary(spread_rows(reviews(spark, data_dir)), CFG)
 
 
 def category_stats(spark, data_dir, categories=None, sample_size=None):
@@ -122,7 +123,7 @@ FROM (SELECT DISTINCT category FROM reviews) p LEFT JOIN c USING (category)"""
 
 def text_filter_report(spark, data_dir):
     """Per category: rows the cleaned-length filter keeps and why it drops the rest."""
-    return reports.text_filter_report(reviews(spark, data_dir).select("category", "text"), CFG)
+    return reports.text_filter_report(spread_rows(reviews(spark, data_dir).select("category", "text")), CFG)
 
 
 def approx_category_cardinality(spark, data_dir):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from reviewprep.jobs._common import CFG, REVIEW_COLUMNS, reviews, table
-from reviewprep.session import small_values, work_path
+from reviewprep.session import small_values, spread_rows, work_path
 from reviewprep.sources import conform, ingest, readers, sinks
 
 REVIEW_SELECT = ", ".join(f'"{c}"' for c in REVIEW_COLUMNS)
@@ -135,7 +135,7 @@ SELECT NULL::BIGINT, user_id, parent_asin, NULL, category, {_double_text('rating
 
 def ingest_review_json(spark, data_dir):
     """Typed reviews parsed from raw JSON lines, landed by category and read back."""
-    lines = table(spark, data_dir, "review_json")
+    lines = spread_rows(table(spark, data_dir, "review_json"))
     base = work_path(spark, "review_json_ingest")
     res = ingest.ingest_review_json(lines, f"{base}/reviews", f"{base}/quarantine")
     return res.read(spark).select(*ingest.REVIEW_JSON_COLUMNS)

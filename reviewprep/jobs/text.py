@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 
 from reviewprep.functions import text as T
 from reviewprep.jobs._common import CFG, reviews
+from reviewprep.session import spread_rows
 
 
 def _text_job(spark, data_dir, fn, out):
-    r = reviews(spark, data_dir).select("review_id", "text")
+    r = spread_rows(reviews(spark, data_dir).select("review_id", "text"))
     return r.select("review_id", fn(F.col("text")).alias(out))
 
 

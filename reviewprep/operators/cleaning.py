@@ -60,9 +60,12 @@ def handle_missing(
 
 def filter_rating(df: DataFrame, min_rating: float = 1.0, max_rating: float = 5.0,
                   rating_col: str = "rating") -> DataFrame:
-    """Keep ``min_rating <= rating <= max_rating``; null and NaN ratings are dropped."""
-    r = nan_to_null(F.col(rating_col))
-    return df.filter(r.between(float(min_rating), float(max_rating)))
+    """Keep ``min_rating <= rating <= max_rating``; null and NaN ratings are dropped.
+
+    Spark orders NaN above every number, so the plain range test already rejects NaN and
+    stays a comparison that Parquet scans can use to skip row groups.
+    """
+    return df.filter(F.col(rating_col).cast("double").between(float(min_rating), float(max_rating)))
 
 
 def add_clean_text(df: DataFrame, cfg=None, text_col: str = "text",

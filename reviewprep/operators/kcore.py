@@ -5,9 +5,9 @@ The loop runs on a narrow edge table. Each step aggregates degrees (partial aggr
 checkpoint folder, and removes their edges with an anti-join. When the removed-key table is
 small (its row count is known, so the size is proven) the anti-join is a broadcast and the
 edges are not shuffled at all; otherwise it is a shuffle join. The surviving edges are
-written to the checkpoint folder too, so every step starts from a plan without lineage: plan
-size stays constant however many rounds run, and a lost executor costs one step, not the
-loop. The stop rule needs no extra pass: a step removed
+written to the checkpoint folder once per round (and after any shuffled anti-join), so every
+round starts from a plan without lineage: plan size stays constant however many rounds run,
+and a lost executor costs one round, not the loop. The stop rule needs no extra pass: a step removed
 rows exactly when it found a key below its threshold.
 """
 
@@ -56,9 +56,10 @@ class KCoreResult:
 def _prune_step(edges: DataFrame, keys: list[str], k: int, broadcast_keys: int):
     """Remove edges whose key has fewer than ``k`` edges.
 
-    Returns (edges, keys removed, rows removed). The removed keys are written to the checkpoint
-    folder, and their count and row total are observed during that write, so the step costs
-    one pass over the edges plus the write of the surviving edges.
+    Returns (edges, keys removed, rows removed, shuffled). The removed keys are written to
+    the checkpoint folder, and their count and row total are observed during that write, so
+    the step costs one aggregation pass. The returned edges are lazy: a broadcast anti-join
+    that the next pass evaluates on the fly, or a shuffle join that the caller materialises.
     """
     deg = edges.groupBy(*keys).agg(F.count(F.lit(1)).alias("_deg"))
     obs = Observation("removed_keys")
@@ -66,10 +67,11 @@ def _prune_step(edges: DataFrame, keys: list[str], k: int, broadcast_keys: int):
         obs, F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("_deg"), F.lit(0)).alias("rows")))
     n_bad, rows_removed = int(obs.get["n"]), int(obs.get["rows"])
     if n_bad == 0:
-        return edges, 0, 0
+        return edges, 0, 0, False
     bad_keys = bad.select(*keys)
-    right = F.broadcast(bad_keys) if n_bad <= broadcast_keys else bad_keys
-    return materialize(edges.join(right, keys, "left_anti")), n_bad, rows_removed
+    if n_bad <= broadcast_keys:
+        return edges.join(F.broadcast(bad_keys), keys, "left_anti"), n_bad, rows_removed, False
+    return edges.join(bad_keys, keys, "left_anti"), n_bad, rows_removed, True
 
 
 def kcore(
@@ -91,17 +93,23 @@ def kcore(
     iterates to the true k-core.
     """
     group_cols = list(group_cols)
-    cur = materialize(edges.filter(F.col(user_col).isNotNull() & F.col(item_col).isNotNull()))
-    n = cur.count()
+    obs = Observation("kcore_input")
+    cur = materialize(edges.filter(F.col(user_col).isNotNull() & F.col(item_col).isNotNull())
+                      .observe(obs, F.count(F.lit(1)).alias("rows")))
+    n = int(obs.get["rows"])
     result = KCoreResult(edges=cur, input_rows=n)
     r = 0
     while max_rounds is None or r < max_rounds:
         r += 1
-        cur, nu, ru = _prune_step(cur, group_cols + [user_col], min_user, broadcast_keys)
+        after_users, nu, ru, shuffled = _prune_step(cur, group_cols + [user_col], min_user, broadcast_keys)
+        if shuffled:
+            after_users = materialize(after_users)
         n -= ru
         rows_after_users = n
-        cur, ni, ri = _prune_step(cur, group_cols + [item_col], min_item, broadcast_keys)
+        after_items, ni, ri, _ = _prune_step(after_users, group_cols + [item_col], min_item, broadcast_keys)
         n -= ri
+        if nu or ni:
+            cur = materialize(after_items)
         result.rounds.append(KCoreRound(r, rows_after_users, n, nu, ni))
         if nu == 0 and ni == 0:
             result.converged = True

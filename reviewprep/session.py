@@ -65,3 +65,17 @@ def small_values(df: DataFrame, col: str, limit: int = 100_000) -> list:
     if len(rows) > limit:
         raise ValueError(f"more than {limit} distinct values in {col}")
     return [r[0] for r in rows]
+
+
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Spread rows over at least the cluster's parallelism before CPU-heavy per-row work.
+
+    A table stored as few large row groups scans as few tasks; text cleaning or JSON parsing on
+    it would then use a handful of cores. Large inputs already have at least as many splits as
+    cores and are returned unchanged, so no shuffle is added at scale. Call it on a scanned
+    table (before any shuffle): counting the partitions of an adaptive shuffle would run it.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
