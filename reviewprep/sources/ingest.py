@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reviewprep.functions.numeric import nan_to_null, parse_double, parse_long
 from reviewprep.operators.quality import META_COLUMNS, missing_columns, validate_table
-from reviewprep.session import small_values
+from reviewprep.session import materialize, small_values
 from reviewprep.sources.sinks import write_partitioned, write_table
 
 STRING_FIELDS = ("user_id", "parent_asin", "asin", "title", "text")
@@ -100,7 +100,8 @@ def ingest_review_json(lines: DataFrame, output_path: str, quarantine_path: str)
     write_table(parsed.quarantine, quarantine_path)
     landed = lines.sparkSession.read.parquet(output_path)
     cats = small_values(parsed.rows, "category")
-    validation = validate_table(landed.filter(F.col("category").isin(cats)))
+    # Computed now: a later rerun replaces the landed files this report would read.
+    validation = materialize(validate_table(landed.filter(F.col("category").isin(cats))))
     return IngestResult(output_path, quarantine_path, validation)
 
 
