@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from reviewprep.functions.numeric import nan_to_null
-from reviewprep.jobs._common import CFG, VALID_RATING_SQL, reviews, table
-from reviewprep.operators import cleaning, kcore as kc, reports
+from reviewprep.jobs._common import CFG, VALID_RATING_SQL, kcore_edges, kcore_rounds_sql, reviews, table
+from reviewprep.operators import cleaning, kcore as kc, reports, sampling
 from reviewprep.plans import preprocess
-from reviewprep.session import spread_rows
+from reviewprep.session import materialize, spread_rows
 from reviewprep.sources import readers
 
 
@@ -134,3 +134,82 @@ def approx_category_cardinality(spark, data_dir):
 def approx_text_length_quantiles(spark, data_dir):
     """Approximate median and 90th percentile of raw text length per category."""
     return reports.approx_length_quantiles(reviews(spark, data_dir))
+
+
+def category_kcore_report(spark, data_dir):
+    """Per category and round of the per-category 5/5 k-core (round 0 is its input): rows,
+    users and products left, rows the round removed, and whether the round changed nothing.
+
+    A category whose last round is not stable was still shrinking when the round cap stopped
+    the loop. Each round's statistics are read from that round's checkpointed edges.
+    """
+    edges = kcore_edges(reviews(spark, data_dir), extra=("category",))
+    per_round, roster = [], []
+
+    def record(r, cur):
+        if not roster:
+            roster.append(materialize(cur.select("category").distinct()))
+        per_round.append(materialize(
+            reports.group_graph_stats(cur, roster[0]).withColumn("round", F.lit(r))))
+
+    kc.kcore(edges, CFG.min_user_interactions, CFG.min_item_interactions, CFG.kcore_max_rounds,
+             group_cols=["category"], on_round=record)
+    stats = per_round[0]
+    for d in per_round[1:]:
+        stats = stats.unionByName(d)
+    return reports.round_changes(stats).select(
+        "category", "round", "rows", "users", "products", "rows_removed", "stable")
+
+
+def _category_kcore_report_sql(rounds: int) -> str:
+    stats = "\nUNION ALL ".join(
+        f"SELECT c.category, {i} AS round, count(k.category) AS rows, count(DISTINCT k.user_id) AS users, "
+        f"count(DISTINCT k.parent_asin) AS products FROM cats c LEFT JOIN k{i} k USING (category) GROUP BY c.category"
+        for i in range(rounds + 1))
+    return kcore_rounds_sql(rounds, "category") + f""",
+cats AS (SELECT DISTINCT category FROM k0),
+stats AS ({stats}),
+totals AS (SELECT round, sum(rows) AS total FROM stats GROUP BY round),
+last AS (SELECT coalesce(min(t.round), {rounds}) AS r FROM totals t JOIN totals p ON p.round = t.round - 1
+         WHERE t.total = p.total),
+changes AS (SELECT *, coalesce(lag(rows) OVER (PARTITION BY category ORDER BY round) - rows, 0) AS rows_removed
+            FROM stats)
+SELECT category, CAST(round AS INT) AS round, rows, users, products, rows_removed,
+  round > 0 AND rows_removed = 0 AS stable
+FROM changes, last WHERE round <= last.r"""
+
+
+CATEGORY_KCORE_ROUNDS_SQL = _category_kcore_report_sql(10)
+
+
+def split_leakage_report(spark, data_dir):
+    """Cold-start share of the evaluation splits of the default k-core: per split scheme
+    (temporal, random), split and entity, the users or products that never occur in train,
+    and the rows they carry."""
+    edges = kc.kcore(kcore_edges(reviews(spark, data_dir), extra=("timestamp",)), CFG.min_user_interactions,
+                     CFG.min_item_interactions, CFG.kcore_max_rounds).edges
+    temporal = sampling.split_temporal(edges, CFG.train_ratio, CFG.val_ratio, "timestamp", CFG.time_unit)
+    rand = sampling.split_random(edges, CFG.train_ratio, CFG.val_ratio, CFG.seed)
+    return reports.cold_start_report(temporal, "temporal").unionByName(
+        reports.cold_start_report(rand, "random"))
+
+
+def duplicate_edit_report(spark, data_dir):
+    """Per category: user-product pairs delivered more than once, and how often a later row
+    carries a different rating than the pair's first row, to judge the first-row rule."""
+    rows = reviews(spark, data_dir).select("review_id", "category", "user_id", "parent_asin", "rating")
+    return reports.duplicate_edit_report(rows)
+
+
+DUPLICATE_EDITS_SQL = """WITH r AS (SELECT review_id, category, user_id, parent_asin, rating,
+  first_value(rating) OVER (PARTITION BY category, user_id, parent_asin ORDER BY review_id) AS first_rating,
+  count(*) OVER (PARTITION BY category, user_id, parent_asin) AS n FROM reviews),
+p AS (SELECT category, user_id, parent_asin, any_value(n) AS n,
+  count(*) FILTER (WHERE rating IS DISTINCT FROM first_rating) AS changed FROM r GROUP BY ALL)
+SELECT category, sum(n) AS rows, count(*) AS pairs, count(*) FILTER (WHERE n > 1) AS repeated_pairs,
+  sum(n - 1) AS later_rows, count(*) FILTER (WHERE changed > 0) AS pairs_rating_changed,
+  sum(changed) AS later_rows_rating_changed,
+  CASE WHEN count(*) FILTER (WHERE n > 1) > 0
+    THEN (count(*) FILTER (WHERE changed > 0)) / (count(*) FILTER (WHERE n > 1))::DOUBLE END AS changed_pair_share,
+  CASE WHEN sum(n - 1) > 0 THEN sum(changed) / sum(n - 1)::DOUBLE END AS changed_row_share
+FROM p GROUP BY category"""

@@ -13,7 +13,7 @@ rows exactly when it found a key below its threshold.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation
@@ -83,6 +83,7 @@ def kcore(
     item_col: str = "parent_asin",
     group_cols: Sequence[str] = (),
     broadcast_keys: int = DEFAULT_BROADCAST_KEYS,
+    on_round: Callable[[int, DataFrame], None] | None = None,
 ) -> KCoreResult:
     """Alternate user and item pruning until a round removes nothing or ``max_rounds`` ran.
 
@@ -90,7 +91,9 @@ def kcore(
     pruning runs independently inside each group (degrees only see rows of the same group);
     a group that stopped changing stays at its fixpoint, so one shared loop gives each group
     exactly its own result. Rows with a null user or item never survive. ``max_rounds=None``
-    iterates to the true k-core.
+    iterates to the true k-core. ``on_round(r, edges)`` is called with the input (``r = 0``)
+    and with the edges left after each round; those edges are checkpointed, so reading them
+    costs one scan.
     """
     group_cols = list(group_cols)
     obs = Observation("kcore_input")
@@ -98,6 +101,8 @@ def kcore(
                       .observe(obs, F.count(F.lit(1)).alias("rows")))
     n = int(obs.get["rows"])
     result = KCoreResult(edges=cur, input_rows=n)
+    if on_round:
+        on_round(0, cur)
     r = 0
     while max_rounds is None or r < max_rounds:
         r += 1
@@ -111,6 +116,8 @@ def kcore(
         if nu or ni:
             cur = materialize(after_items)
         result.rounds.append(KCoreRound(r, rows_after_users, n, nu, ni))
+        if on_round:
+            on_round(r, cur)
         if nu == 0 and ni == 0:
             result.converged = True
             break

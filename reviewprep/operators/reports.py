@@ -12,6 +12,7 @@ from reviewprep.config import PrepConfig
 from reviewprep.functions.numeric import nan_to_null
 from reviewprep.functions.text import clean_text_from_config, code_points
 from reviewprep.functions.time import epoch_ms
+from reviewprep.session import small_values
 
 
 def rating_histogram(df: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
@@ -193,3 +194,94 @@ def stage_report(spark: SparkSession, stages: list[tuple[str, int]]) -> DataFram
         prev = n
     return spark.createDataFrame(
         rows, "step int, stage string, rows bigint, pct_of_input double, pct_of_previous double")
+
+
+def group_graph_stats(edges: DataFrame, roster: DataFrame, group_col: str = "category",
+                      user_col: str = "user_id", item_col: str = "parent_asin") -> DataFrame:
+    """Rows, distinct users and distinct items per group; groups of ``roster`` without rows get
+    zeros. The roster is unioned in as weightless rows, so no join is needed."""
+    w = edges.select(group_col, user_col, item_col, F.lit(1).alias("_w"))
+    empty = roster.select(group_col, F.lit(None).cast("string").alias(user_col),
+                          F.lit(None).cast("string").alias(item_col), F.lit(0).alias("_w"))
+    return w.unionByName(empty).groupBy(group_col).agg(
+        F.sum("_w").cast("bigint").alias("rows"),
+        F.count_distinct(user_col).alias("users"),
+        F.count_distinct(item_col).alias("products"))
+
+
+def round_changes(per_round: DataFrame, group_col: str = "category") -> DataFrame:
+    """Add ``rows_removed`` (against the previous round) and ``stable`` (the round removed
+    nothing) to per-round group statistics. Each group has one row per round, so the window
+    holds a handful of rows."""
+    w = Window.partitionBy(group_col).orderBy("round")
+    removed = F.coalesce(F.lag("rows").over(w) - F.col("rows"), F.lit(0)).cast("bigint")
+    return (per_round.withColumn("rows_removed", removed)
+            .withColumn("stable", (F.col("round") > 0) & (F.col("rows_removed") == 0)))
+
+
+def cold_start_report(df: DataFrame, scheme: str, split_col: str = "split", train_label: str = "train",
+                      user_col: str = "user_id", item_col: str = "parent_asin") -> DataFrame:
+    """Per non-train split and entity (user, product): distinct entities, those never seen in the
+    train split, and the rows they carry.
+
+    One aggregation per entity builds a per-key row with its row count in each split (partial
+    aggregation, so a key holding a third of all rows is combined map-side); a second
+    aggregation counts keys per split. Nothing is joined.
+    """
+    evals = sorted(s for s in small_values(df, split_col) if s is not None and s != train_label)
+    if not evals:
+        raise ValueError(f"no split other than {train_label!r} in column {split_col!r}")
+
+    def one(entity: str, key: str) -> DataFrame:
+        per_key = df.filter(F.col(key).isNotNull()).groupBy(key).agg(
+            F.count_if(F.col(split_col) == train_label).alias("_train"),
+            *[F.count_if(F.col(split_col) == s).alias(f"_n{i}") for i, s in enumerate(evals)])
+        cold = F.col("_train") == 0
+        measures = []
+        for i in range(len(evals)):
+            n = F.col(f"_n{i}")
+            measures += [F.count_if(n > 0).alias(f"_e{i}"), F.count_if((n > 0) & cold).alias(f"_c{i}"),
+                         F.coalesce(F.sum(n), F.lit(0)).alias(f"_r{i}"),
+                         F.coalesce(F.sum(F.when(cold, n).otherwise(0)), F.lit(0)).alias(f"_cr{i}")]
+        per_split = F.array(*[F.struct(
+            F.lit(s).alias("split"), F.col(f"_e{i}").alias("entities"), F.col(f"_c{i}").alias("cold_entities"),
+            F.col(f"_r{i}").cast("bigint").alias("rows"), F.col(f"_cr{i}").cast("bigint").alias("cold_rows"))
+            for i, s in enumerate(evals)])
+        return per_key.agg(*measures).select(F.inline(per_split)).select(
+            F.lit(scheme).alias("scheme"), "split", F.lit(entity).alias("entity"), "entities",
+            "cold_entities", "rows", "cold_rows")
+
+    out = one("user", user_col).unionByName(one("product", item_col))
+    return (out.withColumn("cold_entity_share", F.try_divide(F.col("cold_entities").cast("double"), F.col("entities")))
+            .withColumn("cold_row_share", F.try_divide(F.col("cold_rows").cast("double"), F.col("rows"))))
+
+
+def duplicate_edit_report(df: DataFrame, category_col: str = "category", user_col: str = "user_id",
+                          item_col: str = "parent_asin", order_col: str = "review_id") -> DataFrame:
+    """Per category: pairs delivered more than once, and how often a later row carries a
+    different rating than the pair's first row (smallest ``order_col``).
+
+    Two aggregations, both combined map-side: rows per (pair, rating value) with the earliest
+    row of that value, then per pair the row count and the size of the first row's value group.
+    Later rows whose rating differs from the first = pair rows - that group's rows. A missing
+    rating differs from any value; NaN equals NaN.
+    """
+    keys = [category_col, user_col, item_col]
+    by_value = (df.select(*keys, order_col, F.col("rating").alias("_r"))
+                .groupBy(*keys, "_r").agg(F.count(F.lit(1)).alias("_n"), F.min(order_col).alias("_first")))
+    pairs = by_value.groupBy(*keys).agg(
+        F.sum("_n").alias("_rows"),
+        F.min_by("_n", "_first").alias("_same_as_first"),
+        F.count(F.lit(1)).alias("_values"))
+    changed = F.col("_rows") - F.col("_same_as_first")
+    out = pairs.groupBy(category_col).agg(
+        F.sum("_rows").alias("rows"),
+        F.count(F.lit(1)).alias("pairs"),
+        F.count_if(F.col("_rows") > 1).alias("repeated_pairs"),
+        F.sum(F.col("_rows") - 1).alias("later_rows"),
+        F.count_if(F.col("_values") > 1).alias("pairs_rating_changed"),
+        F.sum(changed).alias("later_rows_rating_changed"))
+    return (out.withColumn("changed_pair_share", F.try_divide(F.col("pairs_rating_changed").cast("double"),
+                                                              F.col("repeated_pairs")))
+            .withColumn("changed_row_share", F.try_divide(F.col("later_rows_rating_changed").cast("double"),
+                                                          F.col("later_rows"))))

@@ -37,6 +37,8 @@ CASES = [
     (reports.category_counts, reports.CATEGORY_SIZES_SQL),
     (reports.degree_stats, reports.DEGREE_SQL),
     (reports.metadata_coverage, reports.METADATA_COVERAGE_SQL),
+    (reports.category_kcore_report, reports.CATEGORY_KCORE_ROUNDS_SQL),
+    (reports.duplicate_edit_report, reports.DUPLICATE_EDITS_SQL),
     (sources.scan_category, sources.FIRST_CATEGORY_ROWS_SQL),
     (sources.load_categories, sources.CONFIGURED_CATEGORY_ROWS_SQL),
     (sources.scan_directory, sources.SOURCE_ROWS_SQL),
