@@ -3,7 +3,7 @@
 The loop runs on a narrow edge table. Each step aggregates degrees (partial aggregation, only
 ``(key, count)`` pairs are shuffled), writes the keys that fall below the threshold to the
 checkpoint folder, and removes their edges with an anti-join. When the removed-key table is
-small (its row count is known, so the size is proven) the anti-join is a broadcast and the
+small (its row count and key bytes are observed, so the size is proven) the anti-join is a broadcast and the
 edges are not shuffled at all; otherwise it is a shuffle join. The surviving edges are
 written to the checkpoint folder once per round (and after any shuffled anti-join), so every
 round starts from a plan without lineage: plan size stays constant however many rounds run,
@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from reviewprep.session import materialize
 
 DEFAULT_BROADCAST_KEYS = 2_000_000
+# Upper bound on the summed key bytes of a broadcast removed-key table; each executor holds it.
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 @dataclass
@@ -53,23 +55,27 @@ class KCoreResult:
             rows, "stage string, round int, rows long, users_removed long, items_removed long")
 
 
-def _prune_step(edges: DataFrame, keys: list[str], k: int, broadcast_keys: int):
+def _prune_step(edges: DataFrame, keys: list[str], k: int, broadcast_keys: int,
+                broadcast_bytes: int = DEFAULT_BROADCAST_BYTES):
     """Remove edges whose key has fewer than ``k`` edges.
 
     Returns (edges, keys removed, rows removed, shuffled). The removed keys are written to
-    the checkpoint folder, and their count and row total are observed during that write, so
-    the step costs one aggregation pass. The returned edges are lazy: a broadcast anti-join
+    the checkpoint folder, and their count, row total and key bytes are observed during that
+    write, so the step costs one aggregation pass; the removed keys are broadcast only when
+    both their count and their bytes are under the bounds. The returned edges are lazy: a broadcast anti-join
     that the next pass evaluates on the fly, or a shuffle join that the caller materialises.
     """
     deg = edges.groupBy(*keys).agg(F.count(F.lit(1)).alias("_deg"))
     obs = Observation("removed_keys")
+    key_bytes = sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in keys), F.lit(0))
     bad = materialize(deg.filter(F.col("_deg") < k).observe(
-        obs, F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("_deg"), F.lit(0)).alias("rows")))
-    n_bad, rows_removed = int(obs.get["n"]), int(obs.get["rows"])
+        obs, F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("_deg"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum(key_bytes), F.lit(0)).alias("bytes")))
+    n_bad, rows_removed, n_bytes = int(obs.get["n"]), int(obs.get["rows"]), int(obs.get["bytes"])
     if n_bad == 0:
         return edges, 0, 0, False
     bad_keys = bad.select(*keys)
-    if n_bad <= broadcast_keys:
+    if n_bad <= broadcast_keys and n_bytes <= broadcast_bytes:
         return edges.join(F.broadcast(bad_keys), keys, "left_anti"), n_bad, rows_removed, False
     return edges.join(bad_keys, keys, "left_anti"), n_bad, rows_removed, True
 
@@ -83,6 +89,7 @@ def kcore(
     item_col: str = "parent_asin",
     group_cols: Sequence[str] = (),
     broadcast_keys: int = DEFAULT_BROADCAST_KEYS,
+    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     on_round: Callable[[int, DataFrame], None] | None = None,
 ) -> KCoreResult:
     """Alternate user and item pruning until a round removes nothing or ``max_rounds`` ran.
@@ -106,12 +113,14 @@ def kcore(
     r = 0
     while max_rounds is None or r < max_rounds:
         r += 1
-        after_users, nu, ru, shuffled = _prune_step(cur, group_cols + [user_col], min_user, broadcast_keys)
+        after_users, nu, ru, shuffled = _prune_step(
+            cur, group_cols + [user_col], min_user, broadcast_keys, broadcast_bytes)
         if shuffled:
             after_users = materialize(after_users)
         n -= ru
         rows_after_users = n
-        after_items, ni, ri, _ = _prune_step(after_users, group_cols + [item_col], min_item, broadcast_keys)
+        after_items, ni, ri, _ = _prune_step(
+            after_users, group_cols + [item_col], min_item, broadcast_keys, broadcast_bytes)
         n -= ri
         if nu or ni:
             cur = materialize(after_items)

@@ -137,6 +137,19 @@ def test_kcore_matches_brute_force(spark, edges, k_user, k_item):
         assert got == sorted(e[0] for e in want)
 
 
+def test_kcore_shuffled_anti_join_matches_brute_force(spark, sf0001):
+    """With a zero byte bound the removed keys are never broadcast; the result must not change."""
+    rows = [tuple(r) for r in C.reviews(spark, sf0001).select("review_id", "user_id", "parent_asin")
+            .dropDuplicates(["review_id"]).collect()]
+    df = spark.createDataFrame(rows, "review_id long, user_id string, parent_asin string")
+    res = kcore.kcore(df, 2, 2, None, broadcast_bytes=0)
+    assert res.converged
+    plan = _plan(res.edges)
+    assert "BroadcastHashJoin" not in plan
+    want, _ = brute.kcore_rounds([r for r in rows if r[1] is not None and r[2] is not None], 2, 2, None)
+    assert sorted(r[0] for r in res.edges.select("review_id").collect()) == sorted(e[0] for e in want)
+
+
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.sampled_from(["x", "y", None]),
                                st.one_of(st.none(), st.floats(0, 6), st.just(float("nan")))), max_size=30))
