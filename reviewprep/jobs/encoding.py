@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from reviewprep.jobs._common import default_kcore, kcore_rounds_sql, reviews, table
+from reviewprep.operators.joins import join_per_key
 from reviewprep.operators.ranking import dense_index
 from reviewprep.plans import preprocess
 from reviewprep.session import work_path
@@ -59,11 +60,12 @@ FROM (SELECT coalesce(main_category, 'Unknown') AS label, count(*) AS rows FROM
 def apply_id_mappings(spark, data_dir):
     """Dense indexes from full reviews looked up for the ready-made interaction rows."""
     r = reviews(spark, data_dir).select("user_id", "parent_asin")
-    users = dense_index(r, "user_id", "user_idx")
-    items = dense_index(r, "parent_asin", "item_idx")
+    users = dense_index(r, "user_id", "user_idx", rows_col="_rows")
+    items = dense_index(r, "parent_asin", "item_idx", rows_col="_rows")
     k = table(spark, data_dir, "kcore_splits").select("user_id", "parent_asin", "category", "split")
-    return (k.join(users, "user_id", "left").join(items, "parent_asin", "left")
-            .select("user_id", "parent_asin", "category", "split", "user_idx", "item_idx"))
+    # Review counts stand in for the row counts of the looked-up table when picking hot keys.
+    out = join_per_key(join_per_key(k, users, "user_id", "_rows"), items, "parent_asin", "_rows")
+    return out.select("user_id", "parent_asin", "category", "split", "user_idx", "item_idx")
 
 
 DENSE_ROWS_INDEXED_SQL = """WITH users AS (

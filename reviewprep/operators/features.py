@@ -1,8 +1,9 @@
 """Feature columns: time, text, title, per-user and per-item statistics, product metadata.
 
 Group statistics are computed with ``groupBy().agg`` (partial aggregation; a product holding a
-tenth of all rows is still combined map-side) and joined back, never with a window, which
-would put every row of a popular product into one task.
+third of all rows is still combined map-side) and joined back with ``join_per_key``, which
+broadcasts the entries of hot keys and spreads their rows; never with a window, which would
+put every row of a popular product into one task.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from reviewprep.config import PrepConfig
 from reviewprep.functions.numeric import round_even
 from reviewprep.functions.text import clean_text_from_config, code_points, word_count
 from reviewprep.functions.time import calendar_columns, epoch_ms
+from reviewprep.operators.joins import join_per_key
 
 META_COLUMNS = ("main_category", "average_rating", "rating_number")
 
@@ -80,11 +82,13 @@ def title_features(df: DataFrame, title_col: str = "title", cfg: PrepConfig | No
     })
 
 
-def group_stats(df: DataFrame, key: str, prefix: str, with_text: bool = True) -> DataFrame:
+def group_stats(df: DataFrame, key: str, prefix: str, with_text: bool = True,
+                rows_col: str | None = None) -> DataFrame:
     """Per-key rating count, mean, sample std, min, max (and text-length and word-count mean
-    and std when present), rounded to 3 decimals half to even."""
+    and std when present), rounded to 3 decimals half to even; ``rows_col`` adds the row count."""
     r = F.col("rating")
-    aggs = [
+    aggs = [F.count(F.lit(1)).alias(rows_col)] if rows_col else []
+    aggs += [
         F.count(r).alias(f"{prefix}_rating_count"),
         round_even(F.avg(r)).alias(f"{prefix}_rating_mean"),
         round_even(F.stddev_samp(r)).alias(f"{prefix}_rating_std"),
@@ -107,13 +111,20 @@ def item_stats(df: DataFrame, item_col: str = "parent_asin", with_text: bool = T
     return group_stats(df, item_col, "item", with_text)
 
 
+def attach_stats(df: DataFrame, stats_of: DataFrame, key: str, prefix: str, with_text: bool = True) -> DataFrame:
+    """Attach per-key statistics of ``stats_of`` to every row of ``df`` with that key; hot
+    keys are split off so no task receives all rows of one key."""
+    stats = group_stats(stats_of, key, prefix, with_text, rows_col="_rows")
+    return join_per_key(df, stats, key, "_rows")
+
+
 def user_features(df: DataFrame, user_col: str = "user_id", with_text: bool = True) -> DataFrame:
     """Attach each user's statistics (own row included) to every row of that user."""
-    return df.join(user_stats(df, user_col, with_text), user_col, "left")
+    return attach_stats(df, df, user_col, "user", with_text)
 
 
 def item_features(df: DataFrame, item_col: str = "parent_asin", with_text: bool = True) -> DataFrame:
-    return df.join(item_stats(df, item_col, with_text), item_col, "left")
+    return attach_stats(df, df, item_col, "item", with_text)
 
 
 def attach_item_metadata(df: DataFrame, meta: DataFrame, item_col: str = "parent_asin",
@@ -137,8 +148,8 @@ def engineer_features(df: DataFrame, meta: DataFrame | None = None,
     out = title_features(out, "title", cfg)
     narrow = out.select("user_id", "parent_asin", "rating",
                         *[c for c in ("text_length", "word_count") if c in out.columns])
-    out = out.join(user_stats(narrow), "user_id", "left")
-    out = out.join(item_stats(narrow), "parent_asin", "left")
+    out = attach_stats(out, narrow, "user_id", "user")
+    out = attach_stats(out, narrow, "parent_asin", "item")
     if meta is not None:
         out = attach_item_metadata(out, meta)
     first = [c for c in df.columns]
@@ -151,7 +162,8 @@ def train_only_stats(df: DataFrame, split_col: str = "split", key: str = "user_i
     """Per-key rating statistics from train rows only, attached to every row (null without any)."""
     r = F.col("rating")
     stats = (df.filter(F.col(split_col) == "train").groupBy(key).agg(
+        F.count(F.lit(1)).alias("_rows"),
         F.count(r).alias(f"{prefix}_rating_count"),
         round_even(F.avg(r)).alias(f"{prefix}_rating_mean"),
         round_even(F.stddev_samp(r)).alias(f"{prefix}_rating_std")))
-    return df.join(stats, key, "left")
+    return join_per_key(df, stats, key, "_rows")

@@ -17,6 +17,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewprep.operators.joins import join_per_key
 from reviewprep.session import materialize, shuffle_partitions
 
 POSITION_MASK = (1 << 33) - 1
@@ -46,12 +47,21 @@ def global_rank(df: DataFrame, order: Sequence, rank_col: str = "rank",
         *df.columns, (F.col("_off") + F.col("_pos")).alias(rank_col))
 
 
-def dense_index(keys: DataFrame, key_col: str, idx_col: str = "idx") -> DataFrame:
-    """Number the distinct non-null values of ``key_col`` 0, 1, 2, ... in code-point order."""
-    distinct = keys.select(key_col).filter(F.col(key_col).isNotNull()).distinct()
+def dense_index(keys: DataFrame, key_col: str, idx_col: str = "idx", rows_col: str | None = None) -> DataFrame:
+    """Number the distinct non-null values of ``key_col`` 0, 1, 2, ... in code-point order;
+    ``rows_col`` adds each key's row count."""
+    present = keys.select(key_col).filter(F.col(key_col).isNotNull())
+    distinct = present.groupBy(key_col).agg(F.count(F.lit(1)).alias(rows_col)) if rows_col else present.distinct()
     return global_rank(distinct, [F.col(key_col).asc()], idx_col)
 
 
+def attach_dense_index(df: DataFrame, key_col: str, idx_col: str) -> tuple[DataFrame, DataFrame]:
+    """Add the dense code of ``key_col`` to every row (null for a null key); returns (rows,
+    key -> code table). The codes are joined back with hot keys split off."""
+    indexed = dense_index(df, key_col, idx_col, rows_col="_rows")
+    return join_per_key(df, indexed, key_col, "_rows"), indexed.drop("_rows")
+
+
 def hash_bucket(h: Column, bits: int = 12) -> Column:
     """An order-preserving coarse bucket of a 64-bit signed hash (its top ``bits`` bits)."""
     return F.shiftright(h, 64 - bits)

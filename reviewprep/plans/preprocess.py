@@ -13,7 +13,7 @@ from reviewprep.operators.cleaning import add_clean_text, dedup_interactions, fi
 from reviewprep.operators.features import engineer_features
 from reviewprep.operators.kcore import KCoreResult, kcore
 from reviewprep.operators.quality import require_columns
-from reviewprep.operators.ranking import dense_index
+from reviewprep.operators.ranking import attach_dense_index, dense_index
 from reviewprep.operators.reports import dataset_summary, stage_report
 from reviewprep.session import write_temp_table
 
@@ -62,9 +62,8 @@ def clean_stage(reviews: DataFrame, cfg: PrepConfig, order_col: str = "review_id
 def encode_ids(df: DataFrame, user_col: str = "user_id", item_col: str = "parent_asin",
                user_out: str = "user_id_encoded", item_out: str = "item_id_encoded"):
     """Dense codes in key order for users and items; returns (rows, user_map, item_map)."""
-    user_map = dense_index(df, user_col, user_out)
-    item_map = dense_index(df, item_col, item_out)
-    out = df.join(user_map, user_col, "left").join(item_map, item_col, "left")
+    out, user_map = attach_dense_index(df, user_col, user_out)
+    out, item_map = attach_dense_index(out, item_col, item_out)
     return out, user_map, item_map
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewprep.functions.numeric import parse_double, parse_long
-from reviewprep.operators.ranking import dense_index
+from reviewprep.operators.ranking import attach_dense_index
 from reviewprep.operators.reports import (category_counts, dataset_summary, degree_stats,
                                           rating_distribution)
 from reviewprep.operators.sampling import sample_per_group
@@ -64,10 +64,9 @@ def prepare_training_data(reviews: DataFrame, kcore: DataFrame, output_dir: str,
                 "verified_purchase"]
     capped = write_temp_table(sample_per_group(rows, max_per_category, ["category"], identity, seed),
                               "capped_interactions")
-    user_map = dense_index(capped, "user_id", "user_idx")
-    item_map = dense_index(capped, "parent_asin", "item_idx")
-    out = (capped.join(user_map, "user_id", "left").join(item_map, "parent_asin", "left")
-           .select(*OUTPUT_COLUMNS))
+    out, user_map = attach_dense_index(capped, "user_id", "user_idx")
+    out, item_map = attach_dense_index(out, "parent_asin", "item_idx")
+    out = out.select(*OUTPUT_COLUMNS)
     base = output_dir.rstrip("/")
     paths = {"interactions": write_interactions(out, f"{base}/interactions")}
     paths.update(write_id_mappings(user_map.withColumnRenamed("user_id", "key").withColumnRenamed("user_idx", "idx"),
