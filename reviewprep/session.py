@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; raises when none is configured.
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    When none is configured, a local-mode session gets a scratch folder and any other session
+    raises.
 
     Intermediate tables and lineage cuts must survive executor loss, so they live in the
     cluster's shared checkpoint folder, never on a machine-local disk.
@@ -21,6 +25,10 @@ def work_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
+    if sc.master.startswith("local"):
+        # One machine is the whole cluster here, so its disk is the shared folder.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="reviewprep-ckpt-"))
+        return sc.getCheckpointDir()
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a shared folder (for example on HDFS or S3)"
     )
