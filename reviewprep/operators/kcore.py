@@ -9,6 +9,11 @@ written to the checkpoint folder once per round (and after any shuffled anti-joi
 round starts from a plan without lineage: plan size stays constant however many rounds run,
 and a lost executor costs one round, not the loop. The stop rule needs no extra pass: a step removed
 rows exactly when it found a key below its threshold.
+
+The edge table is written as Parquet rather than as an RDD checkpoint: one job per write
+instead of a compute job plus a copy job, and compressed, dictionary-encoded key columns
+instead of uncompressed serialized rows, which matters when the edge table is terabytes. The
+removed-key tables are small aggregates and keep the cheaper checkpoint.
 """
 
 from __future__ import annotations
@@ -19,7 +24,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from reviewprep.session import materialize
+from reviewprep.session import materialize, write_temp_table
 
 DEFAULT_BROADCAST_KEYS = 2_000_000
 # Upper bound on the summed key bytes of a broadcast removed-key table; each executor holds it.
@@ -99,13 +104,13 @@ def kcore(
     a group that stopped changing stays at its fixpoint, so one shared loop gives each group
     exactly its own result. Rows with a null user or item never survive. ``max_rounds=None``
     iterates to the true k-core. ``on_round(r, edges)`` is called with the input (``r = 0``)
-    and with the edges left after each round; those edges are checkpointed, so reading them
+    and with the edges left after each round; those edges are written tables, so reading them
     costs one scan.
     """
     group_cols = list(group_cols)
     obs = Observation("kcore_input")
-    cur = materialize(edges.filter(F.col(user_col).isNotNull() & F.col(item_col).isNotNull())
-                      .observe(obs, F.count(F.lit(1)).alias("rows")))
+    cur = write_temp_table(edges.filter(F.col(user_col).isNotNull() & F.col(item_col).isNotNull())
+                           .observe(obs, F.count(F.lit(1)).alias("rows")), "kcore_edges")
     n = int(obs.get["rows"])
     result = KCoreResult(edges=cur, input_rows=n)
     if on_round:
@@ -116,14 +121,14 @@ def kcore(
         after_users, nu, ru, shuffled = _prune_step(
             cur, group_cols + [user_col], min_user, broadcast_keys, broadcast_bytes)
         if shuffled:
-            after_users = materialize(after_users)
+            after_users = write_temp_table(after_users, "kcore_edges")
         n -= ru
         rows_after_users = n
         after_items, ni, ri, _ = _prune_step(
             after_users, group_cols + [item_col], min_item, broadcast_keys, broadcast_bytes)
         n -= ri
         if nu or ni:
-            cur = materialize(after_items)
+            cur = write_temp_table(after_items, "kcore_edges")
         result.rounds.append(KCoreRound(r, rows_after_users, n, nu, ni))
         if on_round:
             on_round(r, cur)

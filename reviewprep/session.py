@@ -60,7 +60,8 @@ def write_temp_table(df: DataFrame, name: str) -> DataFrame:
     """
     path = work_path(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # The schema is known, so the read skips sampling file footers.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def small_values(df: DataFrame, col: str, limit: int = 100_000) -> list:
