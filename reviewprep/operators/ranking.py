@@ -137,3 +137,15 @@ def cuts_frame(spark, group_cols: Sequence[str], group_types: Mapping[str, str],
     """A small DataFrame of per-group cut positions built from driver-side quotas."""
     fields = [f"`{c}` {group_types[c]}" for c in group_cols] + [f"`{c}` bigint" for c in cut_cols]
     return spark.createDataFrame(rows, ", ".join(fields))
+
+
+def decode_index(df: DataFrame, mapping: DataFrame, idx_col: str, key_out: str,
+                 map_key: str = "key", map_idx: str = "idx") -> DataFrame:
+    """Add ``key_out``: the key whose dense code is ``idx_col``, null for a null or unknown code.
+
+    ``mapping`` is a saved (key, idx) dictionary with one row per code. A plain left join is
+    enough here: both sides are scans, so each gets its own exchange and adaptive execution
+    splits a code that holds a large share of the rows.
+    """
+    right = mapping.select(F.col(map_idx).alias("_code"), F.col(map_key).alias(key_out))
+    return df.join(right, df[idx_col] == right["_code"], "left").drop("_code")

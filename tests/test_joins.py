@@ -35,3 +35,17 @@ def test_hot_key_join_equals_plain_left_join(spark):
     plan = buf.getvalue()
     assert "BroadcastHashJoin" in plan
     assert re.search(r"Join \[parent_asin#\d+, _salt#\d+L?\]", plan)
+
+
+def test_decode_index_round_trips_and_nulls_unknown_codes(spark):
+    from reviewprep.operators.ranking import decode_index, dense_index
+
+    keys = spark.createDataFrame([("U2",), ("U10",), ("U2",), (None,), ("a",)], "user_id string")
+    mapping = dense_index(keys, "user_id", "idx").withColumnRenamed("user_id", "key")
+    assert sorted(tuple(r) for r in mapping.collect()) == [("U10", 0), ("U2", 1), ("a", 2)]
+    # A repeated code, a null code and a code with no dictionary entry.
+    coded = spark.createDataFrame([(1, 1), (2, 1), (3, None), (4, 7), (5, 0)], "row int, user_idx long")
+    out = decode_index(coded, mapping, "user_idx", "user_id")
+    assert out.columns == ["row", "user_idx", "user_id"]
+    got = {r["row"]: r["user_id"] for r in out.collect()}
+    assert got == {1: "U2", 2: "U2", 3: None, 4: None, 5: "U10"}

@@ -27,6 +27,7 @@ CASES = [
     (encoding.encode_ids, encoding.KCORE_CODES_SQL),
     (encoding.encode_category, encoding.CATEGORY_CODES_SQL),
     (encoding.apply_id_mappings, encoding.DENSE_ROWS_INDEXED_SQL),
+    (encoding.decode_ids, encoding.DECODED_CODES_SQL),
     (sampling.split_temporal, sampling.TEMPORAL_SPLIT_SQL),
     (quality.check_rating_range, quality.RATING_RANGE_CHECK_SQL),
     (quality.check_empty_text, quality.EMPTY_TEXT_CHECK_SQL),
