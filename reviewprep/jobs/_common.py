@@ -46,7 +46,7 @@ def default_kcore(spark: SparkSession, data_dir: str) -> kc.KCoreResult:
                     CFG.min_item_interactions, CFG.kcore_max_rounds)
 
 
-# SQL fragments shared by the reference queries (DuckDB dialect).
+# SQL fragments shared by the DuckDB statements that state each job's result.
 VALID_RATING_SQL = "rating IS NOT NULL AND NOT isnan(rating)"
 FIRST_ROWS_SQL = """
 first_rows AS (

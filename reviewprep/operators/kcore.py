@@ -13,7 +13,9 @@ rows exactly when it found a key below its threshold.
 The edge table is written as Parquet rather than as an RDD checkpoint: one job per write
 instead of a compute job plus a copy job, and compressed, dictionary-encoded key columns
 instead of uncompressed serialized rows, which matters when the edge table is terabytes. The
-removed-key tables are small aggregates and keep the cheaper checkpoint.
+removed-key tables are small aggregates and keep the cheaper checkpoint. Once a round's table
+is written, nothing reads the one before it, so the loop deletes it: scratch storage stays at
+about two edge tables however many rounds run.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from reviewprep.session import materialize, write_temp_table
+from reviewprep.session import materialize, remove_scratch_table, write_scratch_table
 
 DEFAULT_BROADCAST_KEYS = 2_000_000
 # Upper bound on the summed key bytes of a broadcast removed-key table; each executor holds it.
@@ -108,9 +110,22 @@ def kcore(
     costs one scan.
     """
     group_cols = list(group_cols)
+    spark = edges.sparkSession
+    # Folders this call wrote whose tables only the loop reads. With a callback, the caller may
+    # keep a round's table, so nothing is deleted.
+    scratch: list[str] = []
+
+    def write(df: DataFrame) -> DataFrame:
+        table, path = write_scratch_table(df, "kcore_edges")
+        if on_round is None:
+            for old in scratch:
+                remove_scratch_table(spark, old)
+            scratch[:] = [path]
+        return table
+
     obs = Observation("kcore_input")
-    cur = write_temp_table(edges.filter(F.col(user_col).isNotNull() & F.col(item_col).isNotNull())
-                           .observe(obs, F.count(F.lit(1)).alias("rows")), "kcore_edges")
+    cur = write(edges.filter(F.col(user_col).isNotNull() & F.col(item_col).isNotNull())
+                .observe(obs, F.count(F.lit(1)).alias("rows")))
     n = int(obs.get["rows"])
     result = KCoreResult(edges=cur, input_rows=n)
     if on_round:
@@ -121,14 +136,16 @@ def kcore(
         after_users, nu, ru, shuffled = _prune_step(
             cur, group_cols + [user_col], min_user, broadcast_keys, broadcast_bytes)
         if shuffled:
-            after_users = write_temp_table(after_users, "kcore_edges")
+            # Kept until the round's own table is written, which reads it.
+            after_users, path = write_scratch_table(after_users, "kcore_edges")
+            scratch.append(path)
         n -= ru
         rows_after_users = n
         after_items, ni, ri, _ = _prune_step(
             after_users, group_cols + [item_col], min_item, broadcast_keys, broadcast_bytes)
         n -= ri
         if nu or ni:
-            cur = write_temp_table(after_items, "kcore_edges")
+            cur = write(after_items)
         result.rounds.append(KCoreRound(r, rows_after_users, n, nu, ni))
         if on_round:
             on_round(r, cur)

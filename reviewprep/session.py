@@ -58,10 +58,22 @@ def write_temp_table(df: DataFrame, name: str) -> DataFrame:
     For wide intermediate rows (review text): Parquet is compressed and columnar, so later
     readers prune columns, which a serialized checkpoint cannot do.
     """
+    return write_scratch_table(df, name)[0]
+
+
+def write_scratch_table(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """``write_temp_table`` that also returns the new folder, for callers that remove it later."""
     path = work_path(df.sparkSession, name)
     df.write.parquet(path)
     # The schema is known, so the read skips sampling file footers.
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
+def remove_scratch_table(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``write_scratch_table`` made in this run and nothing reads any more."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
 def small_values(df: DataFrame, col: str, limit: int = 100_000) -> list:

@@ -234,3 +234,37 @@ def test_factor_model_beats_item_means_and_is_repeatable(spark, sf001):
     assert preds.keys() == again.keys()
     assert all(abs(preds[k] - again[k]) < 1e-6 for k in preds)
     assert first.user_factors.first()["features"].__len__() == 128
+
+
+def test_kcore_keeps_only_its_final_edge_table(spark):
+    import os
+    from urllib.parse import urlparse
+
+    from reviewprep.operators.kcore import kcore as run_kcore
+    from reviewprep.session import work_root
+
+    # A chain that loses one user and one item per round: u_i rates p_i and p_{i+1} three
+    # times each, so the pruning runs several rounds before the graph is empty.
+    rows, rid = [], 0
+    for i in range(6):
+        for p in (i, i + 1):
+            for _ in range(3):
+                rows.append((rid, f"u{i}", f"p{p}", 4.0))
+                rid += 1
+    edges = spark.createDataFrame(rows, "review_id long, user_id string, parent_asin string, rating double")
+    root = urlparse(work_root(spark)).path
+
+    def tables():
+        return {d for d in os.listdir(root) if d.startswith("kcore_edges-")}
+
+    before = tables()
+    res = run_kcore(edges, 6, 4, None)
+    after = tables() - before
+    assert len(res.rounds) >= 2
+    assert len(after) == 1
+    assert res.edges.count() == res.rows
+    # With a round callback every round's table stays readable.
+    seen = []
+    res2 = run_kcore(edges, 6, 4, None, on_round=lambda r, df: seen.append(df))
+    assert [d.count() for d in seen][0] == len(rows)
+    assert res2.rows == res.rows
