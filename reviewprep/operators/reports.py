@@ -93,7 +93,11 @@ def rating_distribution(df: DataFrame, category_col: str = "category") -> DataFr
 
 
 def category_counts(df: DataFrame, category_col: str = "category") -> DataFrame:
-    """Rows per category with position 1 for the largest, ties by name."""
+    """Rows per category with position 1 for the largest, ties by name.
+
+    The position window has no partitioning, so one task orders the aggregate: one row per
+    category, a dimension of tens to thousands of values, never the review rows.
+    """
     counts = df.groupBy(category_col).agg(F.count(F.lit(1)).alias("rows"))
     w = Window.orderBy(F.desc("rows"), F.asc(category_col))
     return counts.withColumn("position", F.row_number().over(w).cast("int"))
@@ -164,7 +168,11 @@ def approx_length_quantiles(df: DataFrame, category_col: str = "category",
 
 def category_profile(df: DataFrame, category_col: str = "category") -> DataFrame:
     """Per category, unsampled: rows, distinct users and items, mean rating, rating counts, and
-    mean, exact median and sample std of raw text length (null texts skipped)."""
+    mean, exact median and sample std of raw text length (null texts skipped).
+
+    The exact median keeps a count per distinct length and merges partial maps, so its state
+    is bounded by the number of distinct lengths, not by the rows of a large category.
+    """
     length = F.length(F.col("text"))
     main = df.groupBy(category_col).agg(
         F.count(F.lit(1)).alias("num_reviews"),
