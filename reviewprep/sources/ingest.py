@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reviewprep.functions.numeric import nan_to_null, parse_double, parse_long
 from reviewprep.operators.quality import META_COLUMNS, missing_columns, validate_table
-from reviewprep.session import materialize, small_values
+from reviewprep.session import materialize
 from reviewprep.sources.sinks import write_partitioned, write_table
 
 STRING_FIELDS = ("user_id", "parent_asin", "asin", "title", "text")
@@ -96,10 +96,14 @@ def ingest_review_json(lines: DataFrame, output_path: str, quarantine_path: str)
     warns; it never blocks landing.
     """
     parsed = parse_review_json(lines)
-    write_partitioned(parsed.rows, output_path, "category")
+    # The categories written are gathered while writing, not by parsing every line again; the
+    # set holds one entry per category.
+    written = Observation("landed_categories")
+    write_partitioned(parsed.rows.observe(written, F.collect_set("category").alias("categories")),
+                      output_path, "category")
     write_table(parsed.quarantine, quarantine_path)
     landed = lines.sparkSession.read.parquet(output_path)
-    cats = small_values(parsed.rows, "category")
+    cats = sorted(written.get["categories"] or [])
     # Computed now: a later rerun replaces the landed files this report would read.
     validation = materialize(validate_table(landed.filter(F.col("category").isin(cats))))
     return IngestResult(output_path, quarantine_path, validation)
