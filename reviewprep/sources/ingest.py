@@ -1,6 +1,6 @@
 """Landing raw inputs as typed Parquet.
 
-JSON lines are parsed once into Spark's VARIANT type; each declared field is then taken only
+JSON lines are parsed into Spark's VARIANT type; each declared field is then taken only
 when its JSON type fits (numbers held in text are accepted for ``rating`` and ``timestamp``).
 Lines that are empty, not JSON, or not a JSON object are quarantined with a reason.
 """
@@ -88,22 +88,55 @@ class IngestResult:
         return spark.read.parquet(self.path)
 
 
-def ingest_review_json(lines: DataFrame, output_path: str, quarantine_path: str) -> IngestResult:
+# Upper bound on quarantined line ids broadcast to pick their lines out again (8 bytes each).
+DEFAULT_BROADCAST_IDS = 2_000_000
+
+
+def _unlanded_lines(lines: DataFrame, landed: DataFrame, categories: list, expected: int,
+                    broadcast_ids: int) -> DataFrame | None:
+    """The input lines whose line_id did not land in this run, or None when that is not exact.
+
+    Only ids are shuffled: the lines' ids anti-joined with the ids landed in the categories this
+    run replaced. The result is exact when every unlanded id belongs to a failed line, which holds
+    exactly when their count equals lines minus landed rows (a repeated id shared by a landed and
+    a failed line would lower it). The failed lines are then picked out by a broadcast of their
+    ids, so no line travels through a shuffle.
+    """
+    landed_ids = landed.filter(F.col("category").isin(categories)).select("line_id")
+    counted = Observation("unlanded_ids")
+    ids = materialize(lines.select("line_id").join(landed_ids, "line_id", "left_anti")
+                      .observe(counted, F.count(F.lit(1)).alias("n")))
+    n = int(counted.get["n"])
+    if n != expected or n > broadcast_ids:
+        return None
+    return lines.join(F.broadcast(ids), "line_id", "left_semi")
+
+
+def ingest_review_json(lines: DataFrame, output_path: str, quarantine_path: str,
+                       broadcast_ids: int = DEFAULT_BROADCAST_IDS) -> IngestResult:
     """Parse, quarantine and land typed reviews partitioned by category.
 
     Only the partitions of categories present in the input are replaced, so a rerun after a
     failure rewrites the same categories instead of landing them twice. The validation report
     warns; it never blocks landing.
+
+    Every line is parsed once, for the landed rows. The quarantine comes from the lines whose id
+    did not land, and only those are parsed again to name the reason; when that cannot be shown
+    exact (repeated ids) or too many lines failed, all lines are parsed a second time instead.
     """
-    parsed = parse_review_json(lines)
-    # The categories written are gathered while writing, not by parsing every line again; the
-    # set holds one entry per category.
-    written = Observation("landed_categories")
-    write_partitioned(parsed.rows.observe(written, F.collect_set("category").alias("categories")),
+    counted = Observation("input_lines")
+    written = Observation("landed_rows")
+    parsed = parse_review_json(lines.observe(counted, F.count(F.lit(1)).alias("lines")))
+    # The categories written are gathered while writing; the set holds one entry per category.
+    write_partitioned(parsed.rows.observe(written, F.collect_set("category").alias("categories"),
+                                          F.count(F.lit(1)).alias("rows")),
                       output_path, "category")
-    write_table(parsed.quarantine, quarantine_path)
     landed = lines.sparkSession.read.parquet(output_path)
     cats = sorted(written.get["categories"] or [])
+    expected = int(counted.get["lines"]) - int(written.get["rows"])
+    failed = _unlanded_lines(lines, landed, cats, expected, broadcast_ids)
+    source = lines if failed is None else failed
+    write_table(parse_review_json(source).quarantine, quarantine_path)
     # Computed now: a later rerun replaces the landed files this report would read.
     validation = materialize(validate_table(landed.filter(F.col("category").isin(cats))))
     return IngestResult(output_path, quarantine_path, validation)

@@ -165,3 +165,36 @@ def test_dedup_and_missing_match_brute_force(spark, rows):
         if u is not None and p is not None and r is not None and r == r:
             want.append(i)
     assert got == want
+
+
+def _quarantined(spark, path):
+    return {r["line_id"]: r["reason"] for r in spark.read.parquet(path).collect()}
+
+
+@pytest.mark.parametrize("broadcast_ids", [2_000_000, 0])
+def test_json_quarantine_is_exactly_the_failed_lines(spark, sf0001, broadcast_ids):
+    from tests import brute
+
+    lines = C.table(spark, sf0001, "review_json")
+    want = {r["line_id"] for r in lines.collect() if brute.parse_line(r["line"]) is None}
+    base = tempfile.mkdtemp(prefix="reviewprep-ingest-")
+    ingest.ingest_review_json(lines, f"{base}/rows", f"{base}/bad", broadcast_ids=broadcast_ids)
+    got = _quarantined(spark, f"{base}/bad")
+    assert set(got) == want
+    assert all(got.values())
+
+
+def test_json_quarantine_with_a_repeated_line_id(spark):
+    # Made-up lines: id 2 is shared by a valid review and a broken line.
+    rows = [(1, "A", '{"user_id": "u1", "parent_asin": "p1", "rating": 5}'),
+            (2, "A", '{"user_id": "u2", "parent_asin": "p1", "rating": 4}'),
+            (2, "A", '{"user_id": "u3", '),
+            (3, "B", "[1, 2]"),
+            (4, "B", "")]
+    lines = spark.createDataFrame(rows, "line_id long, category string, line string")
+    base = tempfile.mkdtemp(prefix="reviewprep-ingest-")
+    res = ingest.ingest_review_json(lines, f"{base}/rows", f"{base}/bad")
+    assert sorted(r["line_id"] for r in res.read(spark).collect()) == [1, 2]
+    bad = spark.read.parquet(f"{base}/bad").collect()
+    assert sorted((r["line_id"], r["reason"]) for r in bad) == [
+        (2, "not valid JSON"), (3, "not a JSON object: ARRAY<BIGINT>"), (4, "empty line")]
