@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 
 
-LEAST_STEPS, LEAST_LANES = 200, 16
+LEAST_STEPS, LEAST_LANES = 60, 32
 
 
 @dataclass(frozen=True)

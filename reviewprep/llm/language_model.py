@@ -35,7 +35,7 @@ class Plan:
     shape: Shape = field(default_factory=Shape)
     frequent: int = 1_000_000
     rounds: int = 3
-    rate: float = 0.01
+    rate: float = 0.005
 
 
 def words_of(text: str | None) -> list[bytes]:
