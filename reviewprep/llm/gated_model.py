@@ -15,6 +15,7 @@ import numpy as np
 
 
 LEAST_STEPS, LEAST_LANES = 60, 32
+LONGEST_LESSON = 1024
 
 
 @dataclass(frozen=True)
@@ -77,7 +78,9 @@ class Stream:
     doc: np.ndarray
 
     @classmethod
-    def of(cls, docs: list[np.ndarray], shape: Shape) -> "Stream":
+    def of(cls, docs: list[np.ndarray], shape: Shape, longest: int | None = None) -> "Stream":
+        """With ``longest`` the state starts anew after so many tokens of a document, which lets a long
+        document spread over several lanes."""
         sizes = np.array([len(d) for d in docs], dtype=np.int64)
         targets = np.concatenate(docs).astype(np.int32) if docs else np.zeros(0, dtype=np.int32)
         starts = (np.cumsum(sizes) - sizes)[sizes > 0]
@@ -85,6 +88,9 @@ class Stream:
         inputs[starts] = shape.start
         first = np.zeros(len(targets), dtype=bool)
         first[starts] = True
+        if longest:
+            place = np.arange(len(targets)) - np.repeat(starts, sizes[sizes > 0])
+            first |= place % longest == 0
         return cls(inputs, targets, first, np.repeat(np.arange(len(docs)), sizes))
 
     def windows(self, shape: Shape, lanes: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -105,8 +111,11 @@ class Stream:
             yield np.where(inside, begin[:live] + step, begin[:live]), inside
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+def _sigmoid(x: np.ndarray, out: np.ndarray) -> None:
+    np.negative(x, out=out)
+    np.exp(out, out=out)
+    out += 1
+    np.reciprocal(out, out=out)
 
 
 class GatedModel:
@@ -128,7 +137,7 @@ class GatedModel:
 
     def train(self, docs: list[np.ndarray], rate: float) -> None:
         """One pass over ``docs``. Little text gets fewer lanes, so that it still makes some hundred steps."""
-        stream = Stream.of(docs, self.shape)
+        stream = Stream.of(docs, self.shape, LONGEST_LESSON)
         lanes = len(stream.targets) // (self.shape.window * LEAST_STEPS)
         for _ in self.run(stream, rate, min(max(lanes, LEAST_LANES), self.shape.lanes)):
             pass
@@ -161,7 +170,7 @@ class GatedModel:
             given = self.p["inputs"][inputs[t]].T
             np.multiply(state, going_on[t], out=before[t])
             passed = u @ before[t]
-            gates[t] = _sigmoid(given[:2 * h] + passed[:2 * h])
+            _sigmoid(given[:2 * h] + passed[:2 * h], out=gates[t])
             own[t] = passed[2 * h:]
             np.tanh(given[2 * h:] + gates[t, :h] * own[t], out=new[t])
             state = np.add(new[t], gates[t, h:] * (before[t] - new[t]), out=after[t])
@@ -171,12 +180,16 @@ class GatedModel:
         """Log probabilities of ``targets`` and, with ``grad``, the gradient for ``hidden``."""
         s, p, train = self.shape, self.p, grad is not None
         g = views(grad, s) if train else {}
+        # A state lies within -1 and 1, so the weights bound every logit.
+        safe = all(float(np.abs(p[a]).sum(axis=-2).max() + np.abs(p[b]).max()) < 60
+                   for a, b in (("classes", "class_bias"), ("members", "member_bias")))
         word = targets < s.words
         cls = np.where(word, targets // s.per_class, s.word_classes + targets - s.words)
-        logp, back = _softmax(p["classes"].T @ hidden + p["class_bias"][:, None], cls, train)
+        logp, back = _softmax(p["classes"].T @ hidden + p["class_bias"][:, None], cls, train, safe)
         d = None
         if train:
-            back *= inside
+            if not inside.all():
+                back *= inside
             g["classes"][:], g["class_bias"][:] = hidden @ back.T, back.sum(axis=1)
             d = p["classes"] @ back
         # Words sorted by class, so that each class is one product of matrices.
@@ -187,7 +200,8 @@ class GatedModel:
         more, d_near = np.empty(len(rows), dtype=np.float32), np.empty_like(near)
         for c in np.flatnonzero(np.diff(ends)):
             own = slice(ends[c], ends[c + 1])
-            more[own], back = _softmax(p["members"][c].T @ near[:, own] + p["member_bias"][c][:, None], member[own], train)
+            more[own], back = _softmax(p["members"][c].T @ near[:, own] + p["member_bias"][c][:, None],
+                                       member[own], train, safe)
             if train:
                 g["members"][c], g["member_bias"][c] = near[:, own] @ back.T, back.sum(axis=1)
                 d_near[:, own] = p["members"][c] @ back
@@ -217,10 +231,12 @@ class GatedModel:
         g["inputs"][tokens] = np.add.reduceat(d_given.reshape(-1, 3 * h)[order], first, axis=0)
 
 
-def _softmax(logits: np.ndarray, target: np.ndarray, train: bool) -> tuple[np.ndarray, np.ndarray | None]:
-    """For each column the log probability of its target, and the gradient of its negative."""
+def _softmax(logits: np.ndarray, target: np.ndarray, train: bool, safe: bool) -> tuple[np.ndarray, np.ndarray | None]:
+    """For each column the log probability of its target, and the gradient of its negative. ``safe``: the
+    logits are known to be so small that their exponentials can't overflow."""
     at = np.arange(logits.shape[1])
-    logits -= logits.max(axis=0)
+    if not safe:
+        logits -= logits.max(axis=0)
     chosen = logits[target, at]
     np.exp(logits, out=logits)
     total = logits.sum(axis=0)

@@ -14,7 +14,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -46,14 +46,16 @@ def words_of(text: str | None) -> list[bytes]:
 @dataclass
 class Vocabulary:
     """What a task needs to encode texts. ``index`` numbers the frequent words; the arrays hold, for each,
-    its model token and the log10 of its training count plus one."""
+    its model token and the log10 of its training count plus one; ``rare_log`` has for each class of rare words
+    the log10 of its training count plus one for each of its words and one for all unseen ones."""
 
     shape: Shape
     index: dict[bytes, int]
     token: np.ndarray
     log_count: np.ndarray
-    rare_total: np.ndarray
+    rare_log: np.ndarray
     end_log_count: float
+    by_end: dict[bytes, int] = field(default_factory=dict)
 
     def rare_token(self, word: bytes) -> int:
         return self.shape.words + zlib.crc32(word[-2:]) % self.shape.rare
@@ -61,17 +63,17 @@ class Vocabulary:
     def encode(self, text: str | None) -> tuple[np.ndarray, int, int, float, float, list[bytes]]:
         """(tokens, number of tokens, known ones, sum of log counts, log10 probability of rare words within
         their classes, words whose count is still to be added to both sums)."""
-        words = words_of(text)
+        words, ends = words_of(text), self.by_end
         at = np.fromiter(map(self.index.get, words, [-1] * len(words)), dtype=np.int32, count=len(words))
         far = np.flatnonzero(at < 0)
         rare = [words[i] for i in far]
         tokens = np.zeros(len(words) + 1, dtype=np.uint16)  # the last is the end symbol
         tokens[:-1] = self.token[at] if len(self.token) else 0
-        tokens[far] = [self.rare_token(w) for w in rare]
+        tokens[far] = [ends.get(w[-2:]) or self.rare_token(w) for w in rare]
         logs = self.log_count[at[at >= 0]]
         is_rare = tokens >= self.shape.words
         in_class = self.log_count[at[(at >= 0) & is_rare[:-1]]].sum()
-        in_class -= np.log10(self.rare_total[tokens[is_rare].astype(np.int64) - self.shape.words] + 1).sum()
+        in_class -= self.rare_log[tokens[is_rare] - self.shape.words].sum()
         known = np.count_nonzero(logs) + (self.end_log_count > 0)
         return tokens, len(tokens), int(known), float(logs.sum() + self.end_log_count), float(in_class), rare
 
@@ -123,7 +125,8 @@ def build_vocabulary(counts: DataFrame, learned: int, plan: Plan) -> tuple[Vocab
         k = vocab.rare_token(word) - shape.words
         size[k] -= c
         seen[k] -= 1
-    vocab.rare_total[:] = size + seen
+    vocab.rare_log[:] = np.log10(size + seen + 1)
+    vocab.by_end.update({w[-2:]: vocab.rare_token(w) for w in words})
     return vocab, np.concatenate([[learned], n[:heads], np.zeros(shape.words - 1 - heads), size]), tokens, distinct, least
 
 
@@ -178,11 +181,10 @@ def score_documents(docs: DataFrame, learn: Column, plan: Plan = Plan()) -> Data
         rows.select("doc_id", turn.alias("round"), encode("text").alias("e")).select("doc_id", "round", "e.*")
         .withColumn("row", F.monotonically_increasing_id()), "encoded-texts")
     flat = docs.sparkSession.sparkContext.broadcast(train(encoded, token_counts, plan))
-    wide = replace(plan.shape, lanes=2 * plan.shape.lanes)
 
     @F.pandas_udf("double")
     def by_model(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = GatedModel(wide, flat.value)
+        model = GatedModel(plan.shape, flat.value)
         for tokens in batches:
             yield pd.Series(model.scores([np.frombuffer(t, dtype=np.uint16) for t in tokens]) / np.log(10))
 
