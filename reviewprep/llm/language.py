@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -113,7 +114,8 @@ def fit_language_model(labelled: DataFrame, docs_per_language: int = 2000, items
                         for w, n in words.items():
                             for g in grams(w, order):
                                 items[g] += n
-                    yield pd.DataFrame({"lang": lang, "ord": order, "item": list(items), "n": list(items.values())})
+                    if items:
+                        yield pd.DataFrame({"lang": lang, "ord": order, "item": list(items), "n": list(items.values())})
 
     counts = (sample.select("text", "lang").mapInPandas(count, "lang string, ord int, item string, n long")
               .groupBy("lang", "ord", "item").agg(F.sum("n").alias("n")))
@@ -147,11 +149,13 @@ def language_columns(model: LanguageModel, docs: DataFrame, text: str | Column =
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
-    def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("lang_pred string, score double")
+    def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         predict = shared.value.predictor()
         for texts in batches:
-            yield pd.DataFrame([predict(t) for t in texts], columns=["lang_pred", "score"])
+            found = [predict(t.as_py()) for t in texts]
+            yield pa.StructArray.from_arrays([pa.array([k for k, _ in found], pa.string()),
+                                              pa.array([s for _, s in found], pa.float64())], ["lang_pred", "score"])
 
     return identify(text)
 

@@ -78,15 +78,12 @@ def _hidden(a: tuple, b: tuple, c: tuple) -> bool:
     return (c[1] - a[1]) * (a[0] - b[0]) <= (b[1] - a[1]) * (a[0] - c[0])
 
 
-@F.pandas_udf("array<string>")
-def cut_words(texts: pd.Series, limit: pd.Series) -> pd.Series:
-    """Pieces of ``limit`` words each, with the blanks between their words; null for a null text."""
-    def cut(text: str | None, n: int) -> list[str] | None:
-        if text is None:
-            return None
-        at = [w.span() for w in re.finditer(WORDS, text)]
-        return [text[at[i][0]:at[min(i + n, len(at)) - 1][1]] for i in range(0, len(at), n)]
-    return pd.Series([cut(t, n) for t, n in zip(texts, limit)], dtype=object)
+def cut_words(text: str | None, limit: int) -> list[str] | None:
+    """Pieces of ``limit`` words each, with the blanks between their words; None for no text."""
+    if text is None:
+        return None
+    at = [w.span() for w in re.finditer(WORDS, text)]
+    return [text[at[i][0]:at[min(i + limit, len(at)) - 1][1]] for i in range(0, len(at), limit)]
 
 
 def pack(docs: DataFrame, plan: PackPlan = PackPlan(), with_text: bool = False) -> DataFrame:
@@ -100,7 +97,11 @@ def pack(docs: DataFrame, plan: PackPlan = PackPlan(), with_text: bool = False)
     limit = plan.max_length
     sized = docs.select("doc_id", "text", word_count("text").alias("size")).filter("size > 0")
     if with_text:
-        long = cut_words(F.when(F.col("size") > limit, F.col("text")), F.lit(limit))
+        @F.pandas_udf("array<string>")
+        def pieces_of(texts: pd.Series) -> pd.Series:
+            return pd.Series([cut_words(t, limit) for t in texts], dtype=object)
+
+        long = pieces_of(F.when(F.col("size") > limit, F.col("text")))
         cut = F.posexplode(F.coalesce(long, F.array("text"))).alias("piece", "text")
         pieces = sized.select("doc_id", "size", cut)
     else:

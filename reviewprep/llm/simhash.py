@@ -119,7 +119,8 @@ def fuzzy_keys(codes: np.ndarray, golay: GolayCode) -> list[np.ndarray]:
 
 def spanning_links(codes: np.ndarray, ids: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     """Links (smallest id of its part, id) that connect what close codes connect, one for each id."""
-    close = np.bitwise_count(codes[:, None] ^ codes[None, :]) <= max_bits
+    codes = codes.view("u8")  # numpy counts the bits of a signed number's absolute value
+    close = np.bitwise_count(codes[:, None] ^ codes) <= max_bits
     label = np.arange(len(codes))
     while True:
         low = np.where(close, label, len(codes)).min(axis=1)
