@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 UNDETERMINED = "und"
 ORDERS = (4, 3, 2, 1)
-CACHED_WORDS = 400_000
+CACHED_WORDS = 100_000
 
 
 def grams(word: str, order: int) -> list[str]:
