@@ -7,17 +7,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 
-
 def nan_to_null(c: Column) -> Column:
     """Missing means null: NaN becomes null (NaN compares greater than 5 in Spark)."""
     return F.nanvl(c.cast("double"), F.lit(None).cast("double"))
 
 
+DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def parse_double(c: Column, dtype=None) -> Column:
     """Text or number to DOUBLE: surrounding blanks ignored; unparseable, empty and NaN give null."""
     if dtype is not None and isinstance(dtype, NumericType):
         return nan_to_null(c)
-    return nan_to_null(_try_cast(F.trim(c.cast("string")), "double"))
+    text = F.trim(c.cast("string"))
+    # A cast alone would also read 4d, 0x1p3 and Infinity.
+    return nan_to_null(F.when(text.rlike(DECIMAL), _try_cast(text, "double")))
 
 
 def _try_cast(c: Column, to: str) -> Column:

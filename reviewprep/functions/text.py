@@ -79,8 +79,8 @@ def english_stop_words() -> list[str]:
 
 def remove_stopwords(tokens, stop_words: list[str] | None = None) -> Column:
     """Drop tokens whose lower-case form is a stop word; order and repeats of the rest kept."""
-    words = F.array(*[F.lit(w) for w in (stop_words or english_stop_words())])
-    return F.filter(_col(tokens), lambda t: ~F.array_contains(words, F.lower(t)))
+    words = stop_words or english_stop_words()
+    return F.filter(_col(tokens), lambda t: ~F.lower(t).isin(words))
 
 
 def stem_words(tokens) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from reviewprep.jobs._common import CFG, reviews, table
 from reviewprep.jobs.sources import _double_text, _int_text
 from reviewprep.plans import explore, kcore_dataset, preprocess, training_data
@@ -10,7 +12,8 @@ from reviewprep.session import work_path
 
 def preprocess_reviews(spark, data_dir):
     """Model-ready rows from raw reviews and product metadata."""
-    return preprocess.preprocess(reviews(spark, data_dir), table(spark, data_dir, "item_meta"), CFG).data
+    return preprocess.preprocess(reviews(spark, data_dir), table(spark, data_dir, "item_meta"),
+                                 replace(CFG, kcore_max_rounds=None)).data
 
 
 def prepare_training_data(spark, data_dir):

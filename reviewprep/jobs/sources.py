@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from reviewprep.jobs._common import CFG, REVIEW_COLUMNS, reviews, table
-from reviewprep.session import small_values, spread_rows, work_path
+from reviewprep.session import is_outside, small_values, spread_rows, work_path
 from reviewprep.sources import conform, ingest, readers, sinks
 
 REVIEW_SELECT = ", ".join(f'"{c}"' for c in REVIEW_COLUMNS)
@@ -121,7 +121,7 @@ def union_categories(spark, data_dir):
     """Full reviews of categories without a dense set, appended by name to typed dense rows."""
     rv = reviews(spark, data_dir).select(*REVIEW_COLUMNS)
     k = table(spark, data_dir, "kcore_splits")
-    full = rv.filter(~F.col("category").isin(small_values(k, "category")))
+    full = rv.filter(is_outside(F.col("category"), small_values(k, "category")))
     out = conform.union_categories(full, conform.coerce_numeric(k))
     return out.select(*REVIEW_COLUMNS, "split")
 

@@ -67,6 +67,13 @@ def hash_bucket(h: Column, bits: int = 12) -> Column:
     return F.shiftright(h, 64 - bits)
 
 
+def _join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A join on ``keys`` in which null is a group like any other; the keys stand once in the result."""
+    named = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    same = [left[k].eqNullSafe(named[f"_right_{k}"]) for k in keys]
+    return left.join(named, same, how).drop(*[f"_right_{k}" for k in keys])
+
+
 def rank_segments(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -96,7 +103,7 @@ def rank_segments(
     hist = d.groupBy(*g, "_b").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(*g).orderBy("_b")
     hist = hist.withColumn("_before", F.sum("_n").over(w) - F.col("_n"))
-    hist = hist.join(F.broadcast(cuts.select(*g, *cut_cols)), g, "left")
+    hist = _join_groups(hist, F.broadcast(cuts.select(*g, *cut_cols)), g, "left")
     base = sum((F.when(F.col("_before") >= F.col(c), 1).otherwise(0) for c in cut_cols), F.lit(0))
     inside = F.lit(False)
     for c in cut_cols:
@@ -107,7 +114,7 @@ def rank_segments(
                      F.max(F.when(F.col("_inside"), F.col("_n"))).alias("biggest")).first()
     small = int(stats["rows"]) <= BROADCAST_ROWS
     info = F.broadcast(hist.drop("_n")) if small else hist.drop("_n")
-    d2 = d.join(info, g + ["_b"])
+    d2 = _join_groups(d, info, [*g, "_b"])
     fast = d2.filter(~F.col("_inside")).withColumn(segment_col, F.col("_base"))
     slow = d2.filter(F.col("_inside"))
     biggest = int(stats["biggest"] or 0)
@@ -117,7 +124,7 @@ def rank_segments(
     else:
         ranked = global_rank(slow, [*(F.col(c).asc() for c in g), F.col("_b").asc(), *order], "_grank")
         starts = ranked.groupBy(*g, "_b").agg(F.min("_grank").alias("_start"))
-        slow = ranked.join(starts, g + ["_b"]).withColumn(
+        slow = _join_groups(ranked, starts, [*g, "_b"]).withColumn(
             "_pos", F.col("_before") + F.col("_grank") - F.col("_start")).drop("_grank", "_start")
     seg = sum((F.when(F.col("_pos") >= F.col(c), 1).otherwise(0) for c in cut_cols), F.lit(0))
     slow = slow.withColumn(segment_col, seg)

@@ -82,7 +82,8 @@ def encode_category(df: DataFrame, col: str = "main_category", out: str = "categ
 def preprocess(reviews: DataFrame, meta: DataFrame | None = None, cfg: PrepConfig | None = None,
                order_col: str = "review_id") -> PreprocessResult:
     """The full pipeline (no split). Raises ``ValueError`` when required columns are missing."""
-    cfg = cfg or PrepConfig()
+    # Without a round limit the rows that stay are a true core.
+    cfg = cfg or PrepConfig(kcore_max_rounds=None)
     require_columns(reviews, PIPELINE_REQUIRED)
     cleaned, stages = clean_stage(reviews, cfg, order_col)
     edges = filter_rating(cleaned.select(order_col, "user_id", "parent_asin", "rating"),

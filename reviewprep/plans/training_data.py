@@ -12,9 +12,9 @@ from reviewprep.operators.ranking import attach_dense_index
 from reviewprep.operators.reports import (category_counts, dataset_summary, degree_stats,
                                           rating_distribution)
 from reviewprep.operators.sampling import sample_per_group
-from reviewprep.session import small_values, write_temp_table
+from reviewprep.session import is_outside, small_values, write_temp_table
 from reviewprep.sources.conform import coerce_verified
-from reviewprep.sources.sinks import write_id_mappings, write_interactions
+from reviewprep.sources.sinks import read_partitioned, write_id_mappings, write_interactions, write_table
 
 OUTPUT_COLUMNS = ("category", "user_id", "parent_asin", "rating", "timestamp", "title", "text",
                   "verified_purchase", "user_idx", "item_idx")
@@ -39,7 +39,7 @@ class TrainingData:
 def combine_sources(reviews: DataFrame, kcore: DataFrame) -> DataFrame:
     """Full-review rows of categories without a dense set, plus every dense-set row, typed alike."""
     dense = small_values(kcore, "category")
-    full = reviews.filter(~F.col("category").isin(dense))
+    full = reviews.filter(is_outside(F.col("category"), dense))
     left = full.select(
         "category", "user_id", "parent_asin", parse_double(F.col("rating"), reviews.schema["rating"].dataType).alias("rating"),
         parse_long(F.col("timestamp"), reviews.schema["timestamp"].dataType).alias("timestamp"),
@@ -73,6 +73,9 @@ def prepare_training_data(reviews: DataFrame, kcore: DataFrame, output_dir: str,
                                    item_map.withColumnRenamed("parent_asin", "key").withColumnRenamed("item_idx", "idx"),
                                    f"{base}/mappings"))
     spark = reviews.sparkSession
-    data = spark.read.parquet(paths["interactions"]).select(*OUTPUT_COLUMNS)
-    return TrainingData(data, user_map, item_map, dataset_summary(capped.drop("text")),
-                        category_counts(capped), rating_distribution(capped), degree_stats(capped), paths)
+    data = read_partitioned(spark, paths["interactions"], out)
+    reports = {"summary": dataset_summary(capped.drop("text")), "category_counts": category_counts(capped),
+               "rating_distribution": rating_distribution(capped), "degree_stats": degree_stats(capped)}
+    for name, report in reports.items():
+        paths[name] = write_table(report, f"{base}/reports/{name}")
+    return TrainingData(data, user_map, item_map, *[spark.read.parquet(paths[name]) for name in reports], paths)

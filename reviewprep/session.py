@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def work_root(spark: SparkSession) -> str:
@@ -88,6 +89,11 @@ def small_values(df: DataFrame, col: str, limit: int = 100_000) -> list:
     return [r[0] for r in rows]
 
 
+def is_outside(c: Column, values: list) -> Column:
+    """Whether ``c`` is none of ``values``. A null is outside, unlike with ``NOT IN``."""
+    return F.coalesce(~c.isin([v for v in values if v is not None]), F.lit(True))
+
+
 def spread_rows(df: DataFrame) -> DataFrame:
     """Spread rows over at least the cluster's parallelism before CPU-heavy per-row work.
 

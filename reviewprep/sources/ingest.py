@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reviewprep.functions.numeric import nan_to_null, parse_double, parse_long
 from reviewprep.operators.quality import META_COLUMNS, missing_columns, validate_table
@@ -66,7 +67,11 @@ class ParsedLines:
 
 def parse_review_json(lines: DataFrame, line_col: str = "line") -> ParsedLines:
     """Split raw lines into typed review rows and quarantined lines (line_id, category, reason)."""
-    v = F.try_parse_json(F.col(line_col))
+    # The parser ignores text after a complete value. Inside both a list and an object, a line that holds
+    # more than one value fails in at least one of them.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(line_col), F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), F.col(line_col), F.lit("}")))
+    v = F.when(named.isNotNull(), F.try_variant_get(listed, "$[0]", "variant"))
     staged = lines.withColumn("_v", v).withColumn("_kind", F.schema_of_variant(F.col("_v")))
     ok = F.col("_v").isNotNull() & F.coalesce(F.col("_kind").startswith("OBJECT"), F.lit(False))
     fields = review_fields(F.col("_v"))
@@ -83,9 +88,11 @@ class IngestResult:
     path: str
     quarantine_path: str
     validation: DataFrame
+    schema: StructType
 
     def read(self, spark) -> DataFrame:
-        return spark.read.parquet(self.path)
+        """The landed rows; with their known schema a category named 007 stays text."""
+        return spark.read.schema(self.schema).parquet(self.path)
 
 
 # Upper bound on quarantined line ids broadcast to pick their lines out again (8 bytes each).
@@ -124,22 +131,28 @@ def ingest_review_json(lines: DataFrame, output_path: str, quarantine_path: str,
     did not land, and only those are parsed again to name the reason; when that cannot be shown
     exact (repeated ids) or too many lines failed, all lines are parsed a second time instead.
     """
-    counted = Observation("input_lines")
-    written = Observation("landed_rows")
-    parsed = parse_review_json(lines.observe(counted, F.count(F.lit(1)).alias("lines")))
-    # The categories written are gathered while writing; the set holds one entry per category.
-    write_partitioned(parsed.rows.observe(written, F.collect_set("category").alias("categories"),
-                                          F.count(F.lit(1)).alias("rows")),
-                      output_path, "category")
-    landed = lines.sparkSession.read.parquet(output_path)
-    cats = sorted(written.get["categories"] or [])
-    expected = int(counted.get["lines"]) - int(written.get["rows"])
-    failed = _unlanded_lines(lines, landed, cats, expected, broadcast_ids)
-    source = lines if failed is None else failed
-    write_table(parse_review_json(source).quarantine, quarantine_path)
-    # Computed now: a later rerun replaces the landed files this report would read.
-    validation = materialize(validate_table(landed.filter(F.col("category").isin(cats))))
-    return IngestResult(output_path, quarantine_path, validation)
+    conf, key = lines.sparkSession.conf, "spark.sql.variant.allowDuplicateKeys"
+    before = conf.get(key)
+    conf.set(key, "true")  # an object that repeats a field name is still a complete object
+    try:
+        counted = Observation("input_lines")
+        written = Observation("landed_rows")
+        parsed = parse_review_json(lines.observe(counted, F.count(F.lit(1)).alias("lines")))
+        # The categories written are gathered while writing; the set holds one entry per category.
+        write_partitioned(parsed.rows.observe(written, F.collect_set("category").alias("categories"),
+                                              F.count(F.lit(1)).alias("rows")),
+                          output_path, "category")
+        landed = lines.sparkSession.read.schema(parsed.rows.schema).parquet(output_path)
+        cats = sorted(written.get["categories"] or [])
+        expected = int(counted.get["lines"]) - int(written.get["rows"])
+        failed = _unlanded_lines(lines, landed, cats, expected, broadcast_ids)
+        source = lines if failed is None else failed
+        write_table(parse_review_json(source).quarantine, quarantine_path)
+        # Computed now: a later rerun replaces the landed files this report would read.
+        validation = materialize(validate_table(landed.filter(F.col("category").isin(cats))))
+    finally:
+        conf.set(key, before)
+    return IngestResult(output_path, quarantine_path, validation, parsed.rows.schema)
 
 
 def ingest_item_metadata(meta: DataFrame, output_path: str) -> tuple[str, list[str]]:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewprep.operators.sampling import sample_per_group
-from reviewprep.session import small_values
+from reviewprep.session import is_outside, small_values
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -77,7 +77,7 @@ def scan_directory(reviews: DataFrame, kcore: DataFrame,
     dense categories is a distinct over a category column, joined as a broadcast anti-join.
     """
     dense = small_values(kcore, "category")
-    full = reviews.filter(~F.col("category").isin(dense))
+    full = reviews.filter(is_outside(F.col("category"), dense))
     left = full.select("category", F.lit("reviews").alias("source"), *columns,
                        F.col("review_id").cast("bigint"))
     right = kcore.select("category", F.lit("kcore").alias("source"), *columns,
@@ -98,7 +98,7 @@ def read_category_files(spark: SparkSession, data_dir: str, combined_label: str
     columns absent from dense sets becoming ''. The dense-set file of all categories,
     ``combined_5core.parquet``, is labelled ``combined_label``.
     """
-    from reviewprep.sources.conform import conform_columns
+    from reviewprep.sources.conform import coerce_numeric, conform_columns
 
     base = data_dir.rstrip("/")
 
@@ -111,7 +111,8 @@ def read_category_files(spark: SparkSession, data_dir: str, combined_label: str
         label = F.when(label == "combined", F.lit(combined_label)).otherwise(label)
         if "category" in df.columns:
             label = F.coalesce(F.col("category"), label)
-        return df.withColumn("category", label)
+        # Typed before the layouts are appended: dense sets deliver numbers as text.
+        return coerce_numeric(df.withColumn("category", label))
 
     full, dense = read("reviews"), read("5core")
     if dense is None and full is None:
@@ -122,4 +123,4 @@ def read_category_files(spark: SparkSession, data_dir: str, combined_label: str
     if full is None:
         return dense
     dense_cats = small_values(dense, "category")
-    return full.filter(~F.col("category").isin(dense_cats)).unionByName(dense, allowMissingColumns=True)
+    return full.filter(is_outside(F.col("category"), dense_cats)).unionByName(dense, allowMissingColumns=True)

@@ -112,17 +112,17 @@ def test_porter_examples(word, stem):
 def test_clean_text_unit_cases(spark):
     # Made-up review snippets covering entities, tags, links and Unicode spacing.
     cases = [
-        "This is a GREAT product!!! 😊", "<p>This is <b>bold</b> text</p>",
-        "Check out https://example.com for more info", "a<br>b &amp;lt; &copy 2020 &#150; x",
+        "Ten knives, NO rust after a year!?! 🔪", "<div>Lid <em>fits</em> the small pot</div>",
+        "Manual: https://pots.test/a?b=1 (page 3)", "a<br>b &amp;lt; &copy 2020 &#150; x",
         "Café olé\tdon't  HTTPS://X.com  ", None, "", "    ",
     ]
     df = spark.createDataFrame([(c,) for c in cases], "t string")
     got = [r[0] for r in df.select(T.clean_text(F.col("t"))).collect()]
     assert got == [brute.clean_text(c) for c in cases]
-    assert got[0] == "this is a great product!!!"
-    assert got[1] == "this is bold text"
-    assert got[2] == "check out for more info"
+    assert got[0] == "ten knives, no rust after a year!?!"
+    assert got[1] == "lid fits the small pot"
+    assert got[2] == "manual: page 3"
     prefix = df.select(T.strip_urls(F.col("t"), "prefix")).collect()[2][0]
-    assert prefix == "Check out xample.com for more info"
+    assert prefix == "Manual: ots.test/a?b=1 (page 3)"
     again = spark.createDataFrame([(g,) for g in got], "t string").select(T.clean_text(F.col("t"))).collect()
     assert [r[0] for r in again] == got
