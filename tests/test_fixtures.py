@@ -1,4 +1,4 @@
-"""Small tables built by the tests: the classic fixtures and the edge cases of each rule."""
+"""Small tables built by the tests for the edge cases of each rule."""
 
 import math
 
@@ -11,9 +11,7 @@ from reviewprep.operators.ranking import dense_index, global_rank
 from reviewprep.plans import preprocess
 from reviewprep.sources import conform
 
-F1 = [("user1", "item1", 5, "Great product!", 1609459200),
-      ("user2", "item2", 4, "Good item.", 1609545600),
-      ("user3", "item3", 3, "Average product.", 1609632000)]
+F1 = [("kim", "lamp", 2, "Flickers after midnight.", 1_420_070_400), ("kim", "rug", 5, "Soft, hides crumbs.", 1_420_156_800)]
 F1_SCHEMA = "user_id string, parent_asin string, rating bigint, text string, timestamp bigint"
 
 
@@ -53,13 +51,16 @@ def test_validator_variants(spark):
 
 
 def test_degree_filters_fixture(spark):
-    rows = [("u1", "i1", 5), ("u1", "i2", 4), ("u1", "i3", 3), ("u2", "i1", 5), ("u2", "i2", 3), ("u3", "i1", 1)]
+    # Three readers share two books. A fourth reads one of these and a book that nobody else reads: that book goes
+    # first, and then the fourth reader.
+    core = [(who, book, 4) for who in ("ada", "ben", "cleo") for book in ("atlas", "novel")]
+    rows = [*core, ("dan", "novel", 2), ("dan", "diary", 1)]
     df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)],
                                "review_id long, user_id string, parent_asin string, rating long")
     out = kcore.kcore(df, 2, 2).edges.collect()
-    assert sorted((r.user_id, r.parent_asin) for r in out) == [("u1", "i1"), ("u1", "i2"), ("u2", "i1"), ("u2", "i2")]
-    rated = cleaning.filter_rating(df, 3.0, 5.0)
-    assert kcore.kcore(rated, 1, 1).edges.count() == 5
+    assert sorted((r.user_id, r.parent_asin) for r in out) == sorted(r[:2] for r in core)
+    rated = cleaning.filter_rating(df, 2.0, 5.0)
+    assert kcore.kcore(rated, 1, 1).edges.count() == 7
 
 
 def test_kcore_round_cap_on_a_long_chain(spark):
@@ -203,19 +204,21 @@ def test_numeric_text_parsing_and_strict_mode(spark):
 
 
 def test_pipeline_without_title_runs(spark):
-    # Made-up reviews: user u{i%10}, item i{i%15}, sentences repeated 1 to 4 times.
-    rows = [(i, f"u{i % 10}", f"i{i % 15}", float(i * 7 % 5 + 1), "nice sturdy thing. " * (i % 4 + 1),
-             1609459200000 + i * 86_400_000) for i in range(100)]
+    # Four readers review all of five pens, but one pair is missing; three more readers review one pen each.
+    pairs = [(who, f"pen{n}") for who in ("ada", "ben", "cleo", "dan") for n in range(5) if (who, n) != ("ben", 4)]
+    pairs += [("eve", "pen0"), ("fay", "pen9"), ("gus", "pen4")]
+    rows = [(i, who, pen, 5.0 - i % 3, f"Writes {i} pages before it runs dry.", 1_500_000_000_000 + i * 3_600_000)
+            for i, (who, pen) in enumerate(pairs)]
     df = spark.createDataFrame(rows, "review_id long, user_id string, parent_asin string, rating double, "
                                      "text string, timestamp long")
-    res = preprocess.preprocess(df, None, PrepConfig(min_user_interactions=2, min_item_interactions=2))
+    res = preprocess.preprocess(df, None, PrepConfig(min_user_interactions=3, min_item_interactions=3))
     out = res.data.collect()
-    assert len(out) == 30
+    assert len(out) == 19
     assert "title_clean" not in res.data.columns
     items = {r.parent_asin: r.item_id_encoded for r in out}
-    assert items["i2"] == 7
+    assert items == {f"pen{n}": n for n in range(5)}
     summary = res.summary().first()
-    assert summary.sparsity == pytest.approx(0.8)
+    assert summary.sparsity == pytest.approx(0.05)
     assert [s for s, _ in res.stages][:5] == ["input", "dedup", "missing", "text_length", "rating"]
     none = preprocess.preprocess(df, None, PrepConfig())
     assert none.data.count() == 0
