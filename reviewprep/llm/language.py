@@ -35,20 +35,21 @@ def grams(word: str, order: int) -> list[str]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``scores[order][item]`` is the vector of log10 frequencies per language; order 0 is words."""
+    """``scores[order][rows[order][item]]`` holds an item's log10 frequency per language; order 0 is words."""
 
     languages: list[str]
     prior: np.ndarray
-    scores: dict[int, dict[str, np.ndarray]]
+    rows: dict[int, dict[str, int]]
+    scores: dict[int, np.ndarray]
 
     def word_score(self, word: str) -> np.ndarray:
-        known = self.scores[0].get(word)
+        known = self.rows[0].get(word)
         if known is not None:
-            return known
+            return self.scores[0][known]
         for order in ORDERS:
-            found = [v for g in grams(word, order) if (v := self.scores[order].get(g)) is not None]
+            found = [i for g in grams(word, order) if (i := self.rows[order].get(g)) is not None]
             if found:
-                return np.mean(found, axis=0)
+                return self.scores[order][found].mean(axis=0)
         return np.zeros(len(self.languages))
 
     def predictor(self) -> "Predictor":
@@ -98,7 +99,7 @@ def fit_language_model(labelled: DataFrame, docs_per_language: int = 2000, items
     sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     languages = sorted(sizes)
     if not languages:
-        return LanguageModel([], np.zeros(0), {o: {} for o in (0, *ORDERS)})
+        return model_from_counts([], np.zeros(0), [])
     buckets = 1 << 20
     cut = F.create_map(*[F.lit(x) for k in languages
                          for x in (k, int(np.ceil(buckets * min(1.0, docs_per_language / sizes[k]))))])
@@ -128,18 +129,19 @@ def fit_language_model(labelled: DataFrame, docs_per_language: int = 2000, items
 def model_from_counts(languages: list[str], sizes: np.ndarray, counts: Iterable[tuple]) -> LanguageModel:
     """``counts``: (language, order, item, n). An item unseen in a language counts as half a time."""
     at = {k: i for i, k in enumerate(languages)}
-    tables: dict[int, dict[str, np.ndarray]] = {o: {} for o in (0, *ORDERS)}
+    rows: dict[int, dict[str, int]] = {o: {} for o in (0, *ORDERS)}
+    cells: dict[int, list[tuple[int, int, int]]] = {o: [] for o in rows}
     for lang, order, item, n in counts:
-        row = tables[order].get(item)
-        if row is None:
-            row = tables[order][item] = np.full(len(languages), 0.5)
-        row[at[lang]] = n
-    for order, table in tables.items():
-        if table:
-            items, matrix = list(table), np.array(list(table.values()))
-            matrix = np.log10(matrix / matrix.sum(axis=0))
-            tables[order] = dict(zip(items, matrix))
-    return LanguageModel(languages, np.log10(sizes / sizes.sum()), tables)
+        cells[order].append((rows[order].setdefault(item, len(rows[order])), at[lang], n))
+    scores = {}
+    for order, found in cells.items():
+        table = np.full((len(rows[order]), len(languages)), 0.5)
+        if found:
+            row, column, n = np.array(found).T
+            table[row, column] = n
+            table = np.log10(table / table.sum(axis=0))
+        scores[order] = table
+    return LanguageModel(languages, np.log10(sizes / sizes.sum()), rows, scores)
 
 
 def language_columns(model: LanguageModel, docs: DataFrame, text: str | Column = "text") -> Column:
