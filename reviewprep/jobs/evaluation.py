@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from reviewprep.jobs._common import CFG, FIRST_ROWS_SQL, VALID_RATING_SQL, complete, default_kcore, reviews
+from reviewprep.jobs._common import CFG, FIRST_ROWS_SQL, VALID_RATING_SQL, complete, kcore_edges, reviews
 from reviewprep.jobs.features import TEMPORAL_SPLIT_CTE
-from reviewprep.operators import cleaning, evaluation, sampling
-from reviewprep.session import work_path
+from reviewprep.operators import cleaning, evaluation, kcore, sampling
+from reviewprep.session import work_path, write_temp_table
 from reviewprep.sources import sinks
 
 
@@ -20,10 +20,10 @@ def popularity_baseline_eval(spark, data_dir):
 
 def factorize_ratings(spark, data_dir):
     """Validation-rating predictions of a biased 128-factor model fitted on train rows."""
-    core = default_kcore(spark, data_dir).edges
-    with_time = core.join(reviews(spark, data_dir).select("review_id", "timestamp").dropDuplicates(["review_id"]),
-                          "review_id")
-    split = sampling.split_temporal(with_time, CFG.train_ratio, CFG.val_ratio, "timestamp", CFG.time_unit)
+    core = kcore.kcore(kcore_edges(reviews(spark, data_dir), extra=("timestamp",)), CFG.min_user_interactions,
+                       CFG.min_item_interactions, CFG.kcore_max_rounds).edges
+    split = write_temp_table(
+        sampling.split_temporal(core, CFG.train_ratio, CFG.val_ratio, "timestamp", CFG.time_unit), "rating-split")
     model = evaluation.factorize_ratings(split, rank=128, seed=CFG.seed)
     base = work_path(spark, "factors")
     sinks.write_table(model.user_factors, f"{base}/user_factors")

@@ -6,8 +6,10 @@ from dataclasses import replace
 
 from reviewprep.jobs._common import CFG, reviews, table
 from reviewprep.jobs.sources import _double_text, _int_text
+from reviewprep.operators.catalog import product_catalog
 from reviewprep.plans import explore, kcore_dataset, preprocess, training_data
-from reviewprep.session import work_path
+from reviewprep.session import spread_rows, work_path
+from reviewprep.sources import sinks
 
 
 def preprocess_reviews(spark, data_dir):
@@ -71,3 +73,9 @@ SELECT category, count(*) AS num_reviews, count(DISTINCT user_id) AS num_unique_
   avg(length(text)) AS text_length_mean, median(length(text))::DOUBLE AS text_length_median,
   stddev_samp(length(text)) AS text_length_std
 FROM reviews LEFT JOIN hist USING (category) GROUP BY category"""
+
+
+def build_product_catalog(spark, data_dir):
+    """One record per product from its metadata scrapes and reviews, written and read back."""
+    found = product_catalog(spread_rows(table(spark, data_dir, "item_meta")), reviews(spark, data_dir), CFG)
+    return spark.read.parquet(sinks.write_table(found, work_path(spark, "product_catalog")))

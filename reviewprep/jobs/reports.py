@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 
 from reviewprep.functions.numeric import nan_to_null
 from reviewprep.jobs._common import CFG, VALID_RATING_SQL, kcore_edges, kcore_rounds_sql, reviews, table
+from reviewprep.jobs.sources import APPENDED_SOURCES_SQL
 from reviewprep.operators import cleaning, kcore as kc, reports, sampling
-from reviewprep.plans import preprocess
-from reviewprep.session import materialize, spread_rows
-from reviewprep.sources import readers
+from reviewprep.plans import preprocess, training_data
+from reviewprep.session import materialize, spread_rows, work_path
+from reviewprep.sources import readers, sinks
 
 
 def dataset_summary(spark, data_dir):
@@ -213,3 +214,55 @@ SELECT category, sum(n) AS rows, count(*) AS pairs, count(*) FILTER (WHERE n > 1
     THEN (count(*) FILTER (WHERE changed > 0)) / (count(*) FILTER (WHERE n > 1))::DOUBLE END AS changed_pair_share,
   CASE WHEN sum(n - 1) > 0 THEN sum(changed) / sum(n - 1)::DOUBLE END AS changed_row_share
 FROM p GROUP BY category"""
+
+
+def training_data_report(spark, data_dir):
+    """Statistics of the combined, uncapped training data, written to storage and read back."""
+    rows = training_data.combine_sources(reviews(spark, data_dir), table(spark, data_dir, "kcore_splits"))
+    report = reports.interaction_report(rows.select("category", "user_id", "parent_asin", "rating"))
+    return spark.read.parquet(sinks.write_table(report, work_path(spark, "training_data_report")))
+
+
+TRAINING_DATA_FIGURES_SQL = f"""WITH r AS (SELECT category, user_id, parent_asin, CASE WHEN NOT isnan(rating) THEN rating END AS rating
+  FROM ({APPENDED_SOURCES_SQL})),
+d AS (SELECT count(*)::DOUBLE AS n, count(DISTINCT user_id)::DOUBLE AS u, count(DISTINCT parent_asin)::DOUBLE AS i,
+  avg(rating) AS mean FROM r),
+degrees AS (SELECT 'user' AS section, count(*) AS k FROM r WHERE user_id IS NOT NULL GROUP BY user_id
+  UNION ALL SELECT 'item', count(*) FROM r WHERE parent_asin IS NOT NULL GROUP BY parent_asin)
+SELECT 'dataset' AS section, 'total_interactions' AS name, n AS value FROM d
+UNION ALL SELECT 'dataset', 'unique_users', u FROM d
+UNION ALL SELECT 'dataset', 'unique_items', i FROM d
+UNION ALL SELECT 'dataset', 'sparsity', CASE WHEN u * i > 0 THEN 1 - n / (u * i) END FROM d
+UNION ALL SELECT 'dataset', 'avg_rating', mean FROM d
+UNION ALL SELECT 'category', category, count(*) FROM r GROUP BY category
+UNION ALL SELECT 'rating', rating::VARCHAR, count(*) FROM r WHERE rating IS NOT NULL GROUP BY rating
+UNION ALL SELECT 'rating_pct', rating::VARCHAR, 100 * count(*) / any_value(n) FROM r, d WHERE rating IS NOT NULL GROUP BY rating
+UNION ALL SELECT section, 'avg_interactions', avg(k) FROM degrees GROUP BY section
+UNION ALL SELECT section, 'min_interactions', min(k) FROM degrees GROUP BY section
+UNION ALL SELECT section, 'max_interactions', max(k) FROM degrees GROUP BY section
+UNION ALL SELECT section, 'std_interactions', stddev_samp(k) FROM degrees GROUP BY section"""
+
+
+def dense_set_report(spark, data_dir):
+    """Which ready-made dense sets load, why others do not, and how dense they are; saved and read back."""
+    report = reports.dense_set_report(table(spark, data_dir, "kcore_splits"), table(spark, data_dir, "category_catalog"))
+    return spark.read.parquet(sinks.write_table(report, work_path(spark, "dense_set_report")))
+
+
+DENSE_SET_STATUS_SQL = r"""WITH k AS (SELECT category, count(*) AS rows, count(DISTINCT user_id) AS users,
+  count(DISTINCT parent_asin) AS items,
+  count(*) FILTER (WHERE "timestamp" IS NULL OR NOT regexp_full_match("timestamp", '\s*[+-]?[0-9]+\s*')) AS bad_timestamps
+  FROM kcore_splits WHERE split IN ('train', 'valid', 'test') GROUP BY category),
+n AS (SELECT category FROM category_catalog UNION SELECT category FROM kcore_splits),
+s AS (SELECT n.category, coalesce(c.has_kcore, false) AS offered, coalesce(rows, 0) AS rows, coalesce(users, 0) AS users,
+  coalesce(items, 0) AS items, coalesce(bad_timestamps, 0) AS bad_timestamps
+  FROM n LEFT JOIN category_catalog c USING (category) LEFT JOIN k ON n.category = k.category)
+SELECT category, CASE WHEN NOT offered THEN 'rejected' WHEN rows = 0 OR bad_timestamps > 0 THEN 'failed' ELSE 'loaded' END AS status,
+  CASE WHEN NOT offered THEN 'the catalog offers no dense set' WHEN rows = 0 THEN 'no rows'
+    WHEN bad_timestamps > 0 THEN bad_timestamps || ' timestamps are no whole numbers' END AS message,
+  CASE WHEN offered THEN rows END AS rows, CASE WHEN offered THEN bad_timestamps END AS bad_timestamps,
+  CASE WHEN offered THEN users END AS users, CASE WHEN offered THEN items END AS items,
+  CASE WHEN offered AND rows > 0 THEN 1 - rows / (users::DOUBLE * items) END AS sparsity,
+  CASE WHEN offered AND rows > 0 THEN rows / users::DOUBLE END AS avg_user_interactions,
+  CASE WHEN offered AND rows > 0 THEN rows / items::DOUBLE END AS avg_item_interactions
+FROM s"""

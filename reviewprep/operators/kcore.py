@@ -26,6 +26,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from reviewprep.operators.joins import join_per_key
 from reviewprep.session import materialize, remove_scratch_table, write_scratch_table
 
 DEFAULT_BROADCAST_KEYS = 2_000_000
@@ -157,10 +158,12 @@ def kcore(
 
 
 def filter_by_degree(df: DataFrame, key: str, k: int) -> DataFrame:
-    """Keep rows whose ``key`` has at least ``k`` rows (rows, not distinct partners); null keys drop."""
-    counts = (df.filter(F.col(key).isNotNull()).groupBy(key)
-              .agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= k).select(key))
-    return df.join(counts, key, "left_semi")
+    """Keep rows whose ``key`` has at least ``k`` rows (rows, not distinct partners); null keys drop.
+    Rows of keys that hold a large share of the table stay spread over many tasks."""
+    present = df.filter(F.col(key).isNotNull())
+    kept = (present.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= k)
+            .withColumn("_kept", F.lit(True)))
+    return join_per_key(present, kept, key, "_n").filter("_kept").drop("_kept")
 
 
 def filter_active_users(df: DataFrame, k: int = 5, user_col: str = "user_id") -> DataFrame:

@@ -293,3 +293,67 @@ def duplicate_edit_report(df: DataFrame, category_col: str = "category", user_co
                                                               F.col("repeated_pairs")))
             .withColumn("changed_row_share", F.try_divide(F.col("later_rows_rating_changed").cast("double"),
                                                           F.col("later_rows"))))
+
+
+def _figures(df: DataFrame, section: str | Column, names: Sequence[str]) -> DataFrame:
+    """One row (section, name, value) for each of the columns ``names``; a null figure keeps its row."""
+    pairs = F.array(*[F.struct(F.lit(n).alias("name"), F.col(n).cast("double").alias("value")) for n in names])
+    return df.select((F.lit(section) if isinstance(section, str) else section).alias("section"), F.inline(pairs))
+
+
+def interaction_report(rows: DataFrame) -> DataFrame:
+    """Size, sparsity, ratings, categories and activity of an interaction table as (section, name, value).
+
+    Ratings are counted once per category and value, so every figure but the activity comes from
+    that small table. Percentages are shares of all rows, those without a rating included.
+    """
+    counts = rows.groupBy("category", nan_to_null(F.col("rating")).alias("rating")).agg(F.count(F.lit(1)).alias("n"))
+    size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total_interactions"),
+                      F.try_divide(F.sum(F.col("rating") * F.col("n")), F.sum(F.when(F.col("rating").isNotNull(), F.col("n"))))
+                      .alias("avg_rating"))
+    keys = rows.agg(F.count_distinct("user_id").alias("unique_users"), F.count_distinct("parent_asin").alias("unique_items"))
+    dataset = size.crossJoin(keys).withColumn("sparsity", _sparsity(
+        F.col("total_interactions"), F.col("unique_users"), F.col("unique_items")))
+    ratings = (counts.filter(F.col("rating").isNotNull()).groupBy("rating").agg(F.sum("n").alias("rating_rows"))
+               .crossJoin(size.select("total_interactions")))
+    name = F.col("rating").cast("string").alias("name")
+    activity = ["avg_interactions", "min_interactions", "max_interactions", "std_interactions"]
+    parts = [
+        _figures(dataset, "dataset", ["total_interactions", "unique_users", "unique_items", "sparsity", "avg_rating"]),
+        counts.groupBy("category").agg(F.sum("n").cast("double").alias("value")).select(
+            F.lit("category").alias("section"), F.col("category").alias("name"), "value"),
+        ratings.select(F.lit("rating").alias("section"), name, F.col("rating_rows").cast("double").alias("value")),
+        ratings.select(F.lit("rating_pct").alias("section"), name,
+                       (100.0 * F.col("rating_rows") / F.col("total_interactions")).alias("value")),
+        _figures(degree_stats(rows), F.col("entity"), activity),
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def dense_set_report(kcore: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per category whether its ready-made dense set loads, why not, and how dense it is.
+
+    A category the catalog does not offer is rejected; one without rows or with a timestamp that is
+    no whole number fails, but still shows its figures.
+    """
+    bad = ~F.coalesce(F.col("timestamp").cast("string").rlike(r"^\s*[+-]?[0-9]+\s*\z"), F.lit(False))
+    stats = kcore.filter(F.col("split").isin("train", "valid", "test")).groupBy("category").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(bad).alias("bad_timestamps"),
+        F.count_distinct("user_id").alias("users"), F.count_distinct("parent_asin").alias("items"))
+    offered = catalog.groupBy("category").agg(F.coalesce(F.bool_or("has_kcore"), F.lit(False)).alias("offered"))
+    names = catalog.select("category").union(kcore.select("category")).distinct()
+    counted = ["rows", "bad_timestamps", "users", "items"]
+    d = names.join(offered, "category", "left").join(stats, "category", "left").fillna(0, counted).fillna(False, ["offered"])
+    message = (F.when(~F.col("offered"), "the catalog offers no dense set")
+               .when(F.col("rows") == 0, "no rows")
+               .when(F.col("bad_timestamps") > 0, F.concat("bad_timestamps", F.lit(" timestamps are no whole numbers"))))
+    figures = {c: F.col(c) for c in counted} | {
+        "sparsity": _sparsity(F.col("rows"), F.col("users"), F.col("items")),
+        "avg_user_interactions": F.try_divide(F.col("rows").cast("double"), F.col("users")),
+        "avg_item_interactions": F.try_divide(F.col("rows").cast("double"), F.col("items"))}
+    status = F.when(~F.col("offered"), "rejected").when(message.isNotNull(), "failed").otherwise("loaded")
+    return d.select("category", status.alias("status"), message.alias("message"),
+                    *[F.when(F.col("offered"), c).alias(n) for n, c in figures.items()])

@@ -40,6 +40,8 @@ CASES = [
     (reports.metadata_coverage, reports.METADATA_COVERAGE_SQL),
     (reports.category_kcore_report, reports.CATEGORY_KCORE_ROUNDS_SQL),
     (reports.duplicate_edit_report, reports.DUPLICATE_EDITS_SQL),
+    (reports.training_data_report, reports.TRAINING_DATA_FIGURES_SQL),
+    (reports.dense_set_report, reports.DENSE_SET_STATUS_SQL),
     (sources.scan_category, sources.FIRST_CATEGORY_ROWS_SQL),
     (sources.load_categories, sources.CONFIGURED_CATEGORY_ROWS_SQL),
     (sources.scan_directory, sources.SOURCE_ROWS_SQL),
