@@ -10,10 +10,15 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewprep.operators.joins import join_per_key
+from reviewprep.operators.ranking import dense_index
+from reviewprep.session import materialize
+
 DEFAULT_CUTOFFS = (1, 5, 10, 20, 50, 100)
+MOST_ALS_IDS = 2 ** 31 - 1
 
 
 def popularity_ranking(train: DataFrame, depth: int, item_col: str = "parent_asin") -> DataFrame:
@@ -75,33 +80,33 @@ def factorize_ratings(split: DataFrame, rank: int = 128, reg: float = 0.5, bias_
     """
     from pyspark.ml.recommendation import ALS
 
-    from reviewprep.operators.ranking import dense_index
-
     train = split.filter(F.col(split_col) == "train")
     mu = float(train.agg(F.avg("rating")).first()[0])
-    item_bias = train.groupBy(item_col).agg(
-        (F.sum(F.col("rating") - F.lit(mu)) / (F.count(F.lit(1)) + F.lit(bias_reg))).alias("item_bias"))
-    with_ib = train.join(item_bias, item_col)
-    user_bias = with_ib.groupBy(user_col).agg(
-        (F.sum(F.col("rating") - F.lit(mu) - F.col("item_bias")) / (F.count(F.lit(1)) + F.lit(bias_reg)))
-        .alias("user_bias"))
-    users = dense_index(train, user_col, "_u")
-    items = dense_index(train, item_col, "_i")
-    resid = (with_ib.join(user_bias, user_col).join(users, user_col).join(items, item_col)
-             .select(F.col("_u").cast("int"), F.col("_i").cast("int"),
-                     (F.col("rating") - F.lit(mu) - F.col("user_bias") - F.col("item_bias")).alias("_r")))
+
+    def per_key(rows: DataFrame, key: str, bias: str, idx: str, rest: Column) -> DataFrame:
+        """One row per key: its code for ALS, its bias and its number of rows."""
+        biases = rows.groupBy(key).agg((F.sum(rest) / (F.count(F.lit(1)) + F.lit(bias_reg))).alias(bias))
+        table = materialize(dense_index(rows, key, idx, rows_col="_n").join(biases, key))
+        if table.count() > MOST_ALS_IDS:
+            raise ValueError(f"ALS numbers keys with 32 bits, so it takes at most {MOST_ALS_IDS} values of {key}")
+        return table.withColumn(idx, F.col(idx).cast("int"))
+
+    items = per_key(train, item_col, "item_bias", "_i", F.col("rating") - F.lit(mu))
+    with_item = join_per_key(train, items, item_col, "_n")
+    users = per_key(with_item, user_col, "user_bias", "_u", F.col("rating") - F.lit(mu) - F.col("item_bias"))
+    resid = join_per_key(with_item, users, user_col, "_n").select(
+        "_u", "_i", (F.col("rating") - F.lit(mu) - F.col("user_bias") - F.col("item_bias")).alias("_r"))
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, userCol="_u", itemCol="_i",
               ratingCol="_r", coldStartStrategy="drop", nonnegative=False)
     model = als.fit(resid)
-    valid = (split.filter(F.col(split_col) == "valid")
-             .join(users, user_col).join(items, item_col)
-             .join(user_bias, user_col).join(item_bias, item_col))
-    scored = model.transform(valid.withColumn("_u", F.col("_u").cast("int")).withColumn("_i", F.col("_i").cast("int")))
+    valid = join_per_key(split.filter(F.col(split_col) == "valid"), items, item_col, "_n")
+    valid = join_per_key(valid, users, user_col, "_n").filter("_u is not null and _i is not null")
+    scored = model.transform(valid)
     raw = F.lit(mu) + F.col("user_bias") + F.col("item_bias") + F.col("prediction")
     preds = scored.select("review_id", F.least(F.greatest(raw, F.lit(1.0)), F.lit(5.0)).alias("prediction"))
-    uf = (model.userFactors.withColumnRenamed("id", "_u").join(users, "_u").join(user_bias, user_col)
+    uf = (model.userFactors.withColumnRenamed("id", "_u").join(users, "_u")
           .select(user_col, "user_bias", "features"))
-    itf = (model.itemFactors.withColumnRenamed("id", "_i").join(items, "_i").join(item_bias, item_col)
+    itf = (model.itemFactors.withColumnRenamed("id", "_i").join(items, "_i")
            .select(item_col, "item_bias", "features"))
     return FactorModel(mu, uf, itf, preds)
 
