@@ -7,7 +7,7 @@ from dataclasses import replace
 from reviewprep.jobs._common import CFG, reviews, table
 from reviewprep.jobs.sources import _double_text, _int_text
 from reviewprep.operators.catalog import product_catalog
-from reviewprep.plans import explore, kcore_dataset, preprocess, training_data
+from reviewprep.plans import explore, kcore_dataset, model_splits, preprocess, training_data
 from reviewprep.session import spread_rows, work_path
 from reviewprep.sources import sinks
 
@@ -79,3 +79,8 @@ def build_product_catalog(spark, data_dir):
     """One record per product from its metadata scrapes and reviews, written and read back."""
     found = product_catalog(spread_rows(table(spark, data_dir, "item_meta")), reviews(spark, data_dir), CFG)
     return spark.read.parquet(sinks.write_table(found, work_path(spark, "product_catalog")))
+
+
+def build_model_splits(spark, data_dir):
+    """Train, validation and test rows whose numbers and statistics come from train rows only."""
+    return model_splits.build_model_splits(reviews(spark, data_dir), work_path(spark, "model_splits"), CFG).data

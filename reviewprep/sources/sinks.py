@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str = "category",
                       compression: str = "snappy") -> str:
-    """Write Parquet partitioned by ``partition_col``, replacing only the partitions written."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write Parquet partitioned by ``partition_col``, replacing only the partitions written.
+
+    Rows of a partition are brought together first, and large partitions split again, so each gets
+    few files of a good size instead of one from every task.
+    """
+    (df.hint("rebalance", partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .option("compression", compression).partitionBy(partition_col).parquet(path))
     return path
 
