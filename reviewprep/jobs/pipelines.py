@@ -7,9 +7,9 @@ from dataclasses import replace
 from reviewprep.jobs._common import CFG, reviews, table
 from reviewprep.jobs.sources import _double_text, _int_text
 from reviewprep.operators.catalog import product_catalog
-from reviewprep.plans import explore, kcore_dataset, model_splits, preprocess, training_data
+from reviewprep.plans import append, explore, kcore_dataset, model_splits, preprocess, training_data
 from reviewprep.session import spread_rows, work_path
-from reviewprep.sources import sinks
+from reviewprep.sources import ingest, sinks
 
 
 def preprocess_reviews(spark, data_dir):
@@ -18,6 +18,15 @@ def preprocess_reviews(spark, data_dir):
                                  replace(CFG, kcore_max_rounds=None)).data
 
 
+def append_new_reviews(spark, data_dir):
+    """Landed JSON reviews appended to the stored interactions of full reviews; returns the appended rows."""
+    store = append.create_store(reviews(spark, data_dir), work_path(spark, "interaction_store"))
+    base = work_path(spark, "arrivals")
+    arrivals = ingest.ingest_review_json(spread_rows(table(spark, data_dir, "review_json")),
+                                         f"{base}/reviews", f"{base}/quarantine")
+    return append.append_reviews(arrivals.read(spark), store)
+
+
 def prepare_training_data(spark, data_dir):
     """Capped, indexed interactions from full reviews and dense sets, written and read back."""
     res = training_data.prepare_training_data(reviews(spark, data_dir), table(spark, data_dir, "kcore_splits"),

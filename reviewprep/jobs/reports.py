@@ -107,6 +107,12 @@ def retention_report(spark, data_dir):
     return reports.stage_report(spark, stages)
 
 
+def stage_retention_by_category(spark, data_dir):
+    """Rows of each category left after every stage and k-core round of one run over all categories."""
+    rv = reviews(spark, data_dir).select("review_id", "user_id", "parent_asin", "category", "rating", "text")
+    return preprocess.retention_by_group(rv, "category", CFG)
+
+
 def metadata_coverage(spark, data_dir):
     """Reviewed products with metadata, and with repeated metadata, per category."""
     return reports.metadata_coverage(reviews(spark, data_dir), table(spark, data_dir, "item_meta"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewprep.functions.numeric import nan_to_null
@@ -71,6 +71,11 @@ def filter_rating(df: DataFrame, min_rating: float = 1.0, max_rating: float = 5.
 def add_clean_text(df: DataFrame, cfg=None, text_col: str = "text",
                    title_col: str = "title") -> DataFrame:
     """Add ``text_clean`` and, when a title exists, ``title_clean`` (cleaned once, reused)."""
+    return df.withColumns(clean_text_columns(df, cfg, text_col, title_col))
+
+
+def clean_text_columns(df: DataFrame, cfg=None, text_col: str = "text", title_col: str = "title") -> dict[str, Column]:
+    """The columns that ``add_clean_text`` adds."""
     from reviewprep.config import PrepConfig
     from reviewprep.functions.text import clean_text_from_config
 
@@ -78,7 +83,7 @@ def add_clean_text(df: DataFrame, cfg=None, text_col: str = "text",
     cols = {"text_clean": clean_text_from_config(F.col(text_col), cfg)}
     if title_col in df.columns:
         cols["title_clean"] = clean_text_from_config(F.col(title_col), cfg)
-    return df.withColumns(cols)
+    return cols
 
 
 def filter_text_length(df: DataFrame, min_length: int = 10, max_length: int = 2000,
@@ -87,10 +92,10 @@ def filter_text_length(df: DataFrame, min_length: int = 10, max_length: int = 20
     if "text_clean" in df.columns:
         out = df
     else:
-        # The cleaned columns are computed once, before the filter; otherwise the filter is
-        # pushed below the projection and the cleaning chain runs twice.
-        from reviewprep.session import write_temp_table
-        out = write_temp_table(add_clean_text(df, cfg), "cleaned_text")
+        # As generated columns they are computed once; a filter on plain ones is pushed below the
+        # projection, which runs the cleaning chain twice.
+        cleaned = clean_text_columns(df, cfg)
+        out = df.select("*", F.inline(F.array(F.struct(*[value.alias(c) for c, value in cleaned.items()]))))
     return out.filter(code_points(F.col("text_clean")).between(min_length, max_length))
 
 

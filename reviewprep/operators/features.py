@@ -16,6 +16,7 @@ from reviewprep.functions.numeric import round_even
 from reviewprep.functions.text import clean_text_from_config, code_points, word_count
 from reviewprep.functions.time import calendar_columns, epoch_ms
 from reviewprep.operators.joins import join_per_key
+from reviewprep.session import write_temp_table
 
 META_COLUMNS = ("main_category", "average_rating", "rating_number")
 
@@ -146,8 +147,8 @@ def engineer_features(df: DataFrame, meta: DataFrame | None = None,
     out = temporal_features(df, "timestamp", cfg.time_unit)
     out = text_features(out, "text", cfg)
     out = title_features(out, "title", cfg)
-    narrow = out.select("user_id", "parent_asin", "rating",
-                        *[c for c in ("text_length", "word_count") if c in out.columns])
+    # Stored, so that the two statistics do not clean all texts once more each.
+    narrow = write_temp_table(out.select("user_id", "parent_asin", "rating", "text_length", "word_count"), "measures")
     out = attach_stats(out, narrow, "user_id", "user")
     out = attach_stats(out, narrow, "parent_asin", "item")
     if meta is not None:

@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from reviewprep.config import PrepConfig
-from reviewprep.functions.text import code_points
-from reviewprep.operators.cleaning import add_clean_text, dedup_interactions, filter_rating, handle_missing
-from reviewprep.operators.features import engineer_features
+from reviewprep.functions.numeric import nan_to_null
+from reviewprep.functions.text import clean_text_from_config, code_points, word_count
+from reviewprep.operators.cleaning import PAIR, add_clean_text, dedup_interactions, filter_rating, handle_missing
+from reviewprep.operators.features import (attach_item_metadata, group_stats, temporal_features, text_features,
+                                           title_features)
+from reviewprep.operators.joins import join_per_key
 from reviewprep.operators.kcore import KCoreResult, kcore
 from reviewprep.operators.quality import require_columns
 from reviewprep.operators.ranking import attach_dense_index, dense_index
 from reviewprep.operators.reports import dataset_summary, stage_report
-from reviewprep.session import write_temp_table
+from reviewprep.session import materialize, spread_rows, write_temp_table
 
 PIPELINE_REQUIRED = ("user_id", "parent_asin", "rating", "text", "timestamp")
 BROADCAST_LABELS = 1_000_000
@@ -59,6 +63,47 @@ def clean_stage(reviews: DataFrame, cfg: PrepConfig, order_col: str = "review_id
     return d, stages
 
 
+def retention_by_group(reviews: DataFrame, group_col: str, cfg: PrepConfig, order_col: str = "review_id") -> DataFrame:
+    """Rows of each group after every stage and k-core round, with percentages of the group's input and
+    previous stage. Pairs, users and products count across groups; a null group is one of its own.
+
+    The stages are flags of the deduplicated rows, so one pass counts them all and no text is shuffled.
+    """
+    length = code_points(clean_text_from_config("text", cfg))
+    judged = spread_rows(reviews).select(order_col, *PAIR, group_col, "rating", length.between(
+        cfg.min_text_length, cfg.max_text_length).alias("long_enough"))
+    first = write_temp_table(dedup_interactions(judged, order_col=order_col), "first_rows")
+    complete = F.col("user_id").isNotNull() & F.col("parent_asin").isNotNull() & nan_to_null(F.col("rating")).isNotNull()
+    usable = complete & F.col("long_enough")
+    in_range = usable & F.col("rating").between(cfg.min_rating, cfg.max_rating)
+    counts = [reviews.groupBy(group_col).agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(1).alias("step"), F.lit("input").alias("stage"), group_col, "rows")]
+    flags = first.groupBy(group_col).agg(F.count(F.lit(1)).alias("dedup"), F.count_if(complete).alias("missing"),
+                                         F.count_if(usable).alias("text_length"), F.count_if(in_range).alias("rating"))
+    stages = ["dedup", "missing", "text_length", "rating"]
+    counts.append(flags.select(group_col, F.inline(F.array(*[F.struct(
+        F.lit(i).alias("step"), F.lit(s).alias("stage"), F.col(s).alias("rows")) for i, s in enumerate(stages, 2)]))))
+
+    def count_round(number: int, edges: DataFrame) -> None:
+        if number:
+            stages.append(f"kcore_round_{number}")
+            counts.append(materialize(edges.groupBy(group_col).agg(F.count(F.lit(1)).alias("rows")).select(
+                F.lit(len(stages) + 1).alias("step"), F.lit(stages[-1]).alias("stage"), group_col, "rows")))
+
+    kcore(first.filter(in_range).select(order_col, *PAIR, group_col), cfg.min_user_interactions,
+          cfg.min_item_interactions, cfg.kcore_max_rounds, on_round=count_round)
+    # Groups without rows at a stage get a zero for it.
+    every = F.inline(F.array(*[F.struct(F.lit(i).alias("step"), F.lit(s).alias("stage"), F.lit(0).cast("long").alias("rows"))
+                               for i, s in enumerate(["input", *stages], 1)]))
+    counts.append(reviews.select(group_col).distinct().select(group_col, every))
+    total = reduce(DataFrame.unionByName, counts).groupBy("step", "stage", group_col).agg(F.sum("rows").alias("rows"))
+    w = Window.partitionBy(group_col).orderBy("step")
+    before = F.lag("rows").over(w)
+    return total.select("step", "stage", group_col, "rows",
+                        (100.0 * F.col("rows") / F.first("rows").over(w)).alias("pct_of_input"),
+                        F.when(before > 0, 100.0 * F.col("rows") / before).alias("pct_of_previous"))
+
+
 def encode_ids(df: DataFrame, user_col: str = "user_id", item_col: str = "parent_asin",
                user_out: str = "user_id_encoded", item_out: str = "item_id_encoded"):
     """Dense codes in key order for users and items; returns (rows, user_map, item_map)."""
@@ -91,14 +136,31 @@ def preprocess(reviews: DataFrame, meta: DataFrame | None = None, cfg: PrepConfi
     core = kcore(edges, cfg.min_user_interactions, cfg.min_item_interactions, cfg.kcore_max_rounds)
     stages.append(("rating", core.input_rows))
     stages += [(f"kcore_round_{r.round}", r.rows_after_items) for r in core.rounds]
-    # Written once: the feature step reads these rows for the row output and for three
-    # aggregations (time origin, user and item statistics).
-    kept = write_temp_table(cleaned.join(core.edges.select(order_col), order_col, "left_semi"), "kcore_reviews")
-    feats = engineer_features(kept, meta, cfg)
-    coded, user_map, item_map = encode_ids(feats)
+    # All joins by user or product run on these narrow rows; the texts are joined once, at the end.
+    # After deduplication a pair names one row.
+    measures = cleaned.select(*PAIR, "rating", "timestamp", code_points("text_clean").alias("text_length"),
+                              word_count("text_clean").alias("word_count"))
+    kept = write_temp_table(measures.join(core.edges.select(*PAIR), list(PAIR), "left_semi"), "kcore_measures")
+    rows = temporal_features(kept, "timestamp", cfg.time_unit)
+    time_columns = [c for c in rows.columns if c not in kept.columns]
+    rows, user_map = _attach_stats_and_code(rows, kept, "user_id", "user", "user_id_encoded")
+    rows, item_map = _attach_stats_and_code(rows, kept, "parent_asin", "item", "item_id_encoded")
+    if meta is not None:
+        rows = attach_item_metadata(rows, meta)
+    rows = write_temp_table(rows.drop("rating", "timestamp", "text_length", "word_count"), "row_features")
     category_map = None
-    if "main_category" in coded.columns:
-        coded, category_map = encode_category(coded)
-    first = [c for c in feats.columns]
-    coded = coded.select(*first, *[c for c in coded.columns if c not in first])
-    return PreprocessResult(coded, user_map, item_map, category_map, core, stages)
+    if "main_category" in rows.columns:
+        rows, category_map = encode_category(rows)
+    texts = title_features(text_features(cleaned, "text", cfg), "title", cfg)
+    first = [*cleaned.columns, *time_columns, *[c for c in texts.columns if c not in cleaned.columns]]
+    codes = [c for c in ("user_id_encoded", "item_id_encoded", "category_encoded") if c in rows.columns]
+    data = texts.join(rows, list(PAIR)).select(
+        *first, *[c for c in rows.columns if c not in first and c not in codes], *codes)
+    return PreprocessResult(data, user_map, item_map, category_map, core, stages)
+
+
+def _attach_stats_and_code(rows: DataFrame, kept: DataFrame, key: str, prefix: str, code: str):
+    """Join each key's statistics and dense code onto ``rows`` at once; returns (rows, key -> code table)."""
+    codes = dense_index(kept, key, code)
+    per_key = group_stats(kept, key, prefix, rows_col="_rows").join(codes, key)
+    return join_per_key(rows, per_key, key, "_rows"), codes

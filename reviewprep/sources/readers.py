@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewprep.operators.sampling import sample_per_group
@@ -85,6 +85,50 @@ def scan_directory(reviews: DataFrame, kcore: DataFrame,
     return left.unionByName(right)
 
 
+CATEGORY_FILE = r"([^/]+)_(?:reviews|5core)\.parquet(?:/[^/]*)?$"
+CATEGORY_FILE_COLUMNS = ("category", "source", "user_id", "parent_asin", "rating", "timestamp", "title", "text",
+                         "verified_purchase")
+
+
+def file_path() -> Column:
+    """The path of each row's file. Spark gives it as a URI, in which a plus sign stands for itself."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
+def load_category_files(spark: SparkSession, folder: str, report_path: str | None = None) -> DataFrame:
+    """One typed table from a folder of Parquet tables named ``{category}_reviews.parquet`` or
+    ``{category}_5core.parquet``, whose columns may differ.
+
+    The category is the name without its ending; ``source`` tells the ending. A category with both
+    takes its rows from the dense set only. Numbers that do not parse are null, absent texts are '',
+    and an absent or null verified flag is false. ``report_path`` gets the rows loaded per category.
+    Raises ``FileNotFoundError`` if the folder holds no such table.
+    """
+    from reviewprep.sources.conform import coerce_numeric, coerce_verified, conform_columns
+
+    found = {}
+    for source in ("reviews", "5core"):
+        try:
+            rows = spark.read.option("mergeSchema", True).parquet(f"{folder.rstrip('/')}/*_{source}.parquet")
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            continue
+        name = F.regexp_extract(file_path(), CATEGORY_FILE, 1)
+        rows = rows.withColumns({"category": name, "source": F.lit(source)})
+        found[source] = coerce_verified(coerce_numeric(conform_columns(rows))).select(*CATEGORY_FILE_COLUMNS)
+    if not found:
+        raise FileNotFoundError(f"no category tables in {folder}")
+    if len(found) == 2:
+        dense = small_values(found["5core"], "category")
+        rows = found["reviews"].filter(is_outside(F.col("category"), dense)).unionByName(found["5core"])
+    else:
+        rows = next(iter(found.values()))
+    if report_path:
+        rows.groupBy("category", "source").agg(F.count(F.lit(1)).alias("rows")).write.parquet(report_path)
+    return rows
+
+
 FILE_LAYOUT_PATTERN = r"([^/]+)_(reviews|5core)\.parquet"
 
 
@@ -107,7 +151,7 @@ def read_category_files(spark: SparkSession, data_dir: str, combined_label: str
             df = spark.read.parquet(f"{base}/*_{layout}.parquet")
         except AnalysisException:
             return None
-        label = F.regexp_extract(F.col("_metadata.file_path"), FILE_LAYOUT_PATTERN + "$", 1)
+        label = F.regexp_extract(file_path(), FILE_LAYOUT_PATTERN + "$", 1)
         label = F.when(label == "combined", F.lit(combined_label)).otherwise(label)
         if "category" in df.columns:
             label = F.coalesce(F.col("category"), label)
