@@ -1,10 +1,11 @@
 """Mixing text sources to target weights by Sainte-Laguë apportionment of equal-token blocks.
 
 Each source's documents form shards; within a shard they stand in a seeded order and their words are
-cut into blocks of equal length. Sainte-Laguë first gives every source an integer number of blocks for
-its target, then every shard of the source a share of these. A shard with a quota of q of its m blocks
-takes all blocks q // m times and spreads the other q % m evenly over the shard from a seeded start.
-Because that choice has a closed form, the words taken from a document follow from its position alone.
+cut into blocks of equal length. Sainte-Laguë first gives every source an integer number of words for
+its target, then every shard of the source a share of the blocks that hold as many. A shard with a quota
+of q of its m blocks takes all blocks q // m times and the other q % m in one run from a seeded start,
+past the end on from the beginning. So documents stay whole except where a run starts or ends, and the
+words taken from a document follow from its position alone.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ MAX_PASSES = 2
 @dataclass(frozen=True)
 class MixPlan:
     """``share``: tokens of the mix for each token there is. ``weights`` repeat over the sources in
-    code-point order, null last. No document is taken more than twice."""
+    code-point order, null last. No document is taken more than twice. Blocks have ``largest_block`` words,
+    in a source of fewer than 64 such blocks a 64th of its own words."""
 
     weights: tuple[float, ...] = (3.0, 1.0, 2.0)
     share: float = 1.5
@@ -100,13 +102,12 @@ def mix_sources(docs: DataFrame, plan: MixPlan = MixPlan()) -> DataFrame:
     sources = sorted(((r["source"], int(r["n"])) for r in sources), key=lambda s: (s[0] is None, s[0] or ""))
     sizes = [n for _, n in sources]
     want = targets(sizes, [plan.weights[i % len(plan.weights)] for i in range(len(sizes))], plan.share)
-    # Small sources need small blocks: 1/64 of the smallest keeps each source close to its target.
-    block = max(1, min([plan.largest_block, *(n // 64 for n in sizes if n)]))
-    blocks = [-(-n // block) for n in sizes]
-    quotas = sainte_lague(want, round(sum(want) / block), [MAX_PASSES * b for b in blocks])
+    quotas = sainte_lague(want, round(sum(want)), [MAX_PASSES * n for n in sizes])
+    # A small source needs small blocks to come close to its target; those of the others don't depend on it.
     table = spark.createDataFrame(
-        [(s, n, t, q, -(-n // plan.shard_tokens) or 1) for (s, n), t, q in zip(sources, want, quotas)],
-        "_source string, _source_size long, _target double, _quota long, _shards long")
+        [(s, n, t, q, -(-n // plan.shard_tokens) or 1, max(1, min(plan.largest_block, n // 64)))
+         for (s, n), t, q in zip(sources, want, quotas)],
+        "_source string, _source_size long, _target double, _quota long, _shards long, _block long")
 
     def placed(df: DataFrame) -> DataFrame:
         joined = df.join(F.broadcast(table), df["source"].eqNullSafe(F.col("_source")))
@@ -114,49 +115,48 @@ def mix_sources(docs: DataFrame, plan: MixPlan = MixPlan()) -> DataFrame:
 
     def share_out(shards: pd.DataFrame) -> pd.DataFrame:
         shards = shards.sort_values("_shard")
-        most = MAX_PASSES * -(-shards["_n"] // block)
-        return shards.assign(_quota=sainte_lague(shards["_n"], shards["_quota"].iloc[0], most))
+        blocks, words = -(-shards["_n"] // shards["_block"]), shards["_n"].sum()
+        seats = round(shards["_quota"].iloc[0] * blocks.sum() / words) if words else 0
+        return shards.assign(_quota=sainte_lague(shards["_n"], seats, MAX_PASSES * blocks))
 
     shards = placed(rows.select("doc_id", "source", word_count("text").alias("_size")))
     shards = (shards.groupBy(F.coalesce("_source", F.lit("")).alias("_name"), F.isnull("_source").alias("_none"), "_shard")
-              .agg(F.sum("_size").alias("_n"), F.first("_quota").alias("_quota")))
+              .agg(F.sum("_size").alias("_n"), F.first("_quota").alias("_quota"), F.first("_block").alias("_block")))
     # One row for each shard, so even the largest source is a short table here.
     shards = shards.groupBy("_name", "_none").applyInPandas(share_out, shards.schema)
     before = Window.partitionBy("_name", "_none", "_shard").orderBy(
         F.xxhash64("doc_id", F.lit(plan.seed + 1)), "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("_name", "_none", "_shard")
-    lined = placed(rows.withColumn("_size", word_count("text"))).drop("_quota").withColumns(
+    lined = placed(rows.withColumn("_size", word_count("text"))).drop("_quota", "_block").withColumns(
         {"_name": F.coalesce("_source", F.lit("")), "_none": F.isnull("_source")})
     lined = lined.withColumn("_start", F.coalesce(F.sum("_size").over(before), F.lit(0)))
     lined = lined.join(shards, ["_name", "_none", "_shard"])
-    m = F.greatest(F.ceil(F.col("_n") / block), F.lit(1)).cast("long")
+    m = F.greatest(F.ceil(F.col("_n") / F.col("_block")), F.lit(1)).cast("long")
     lined = lined.withColumns({"_blocks": m, "_rest": F.col("_quota") % m, "_passes": F.floor(F.col("_quota") / m)})
     phase = F.pmod(F.xxhash64("_name", "_shard", F.lit(plan.seed)), F.col("_blocks"))
     lined = lined.withColumn("_phase", phase)
 
     def chosen(position: Column) -> Column:
         """Words in chosen blocks among the first ``position`` words of the shard."""
-        j = F.floor(position / block)
-        count = lambda k: F.floor((k * F.col("_rest") + F.col("_phase")) / F.col("_blocks"))
-        return count(j) * block + (count(j + 1) - count(j)) * (position - j * block)
+        block, first, stop = F.col("_block"), F.col("_phase"), F.col("_phase") + F.col("_rest")
+        run = F.greatest(F.least(position, stop * block) - first * block, F.lit(0))
+        return run + F.least(position, F.greatest(stop - F.col("_blocks"), F.lit(0)) * block)
 
     end = F.col("_start") + F.col("_size")
     taken = F.col("_passes") * F.col("_size") + chosen(end) - chosen(F.col("_start"))
     fields = {"size": "_size", "source_size": "_source_size", "target": "_target", "taken": taken.cast("long"),
-              "start": "_start", "passes": "_passes", "rest": "_rest", "blocks": "_blocks", "phase": "_phase"}
-    mix = F.struct(*[(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in fields.items()],
-                   F.lit(block).cast("long").alias("block"))
+              "start": "_start", "passes": "_passes", "rest": "_rest", "blocks": "_blocks", "phase": "_phase",
+              "block": "_block"}
+    mix = F.struct(*[(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in fields.items()])
     return lined.select(*rows.columns, mix.alias("mix"))
 
 
 def chosen_ranges(start: int, size: int, block: int, rest: int, blocks: int, phase: int) -> list[tuple[int, int]]:
-    """The word ranges of a document that lie in chosen blocks, neighbouring blocks joined."""
-    out: list[tuple[int, int]] = []
-    for j in range(start // block, -(-(start + size) // block)):
-        if ((j + 1) * rest + phase) // blocks > (j * rest + phase) // blocks:
-            a, b = max(j * block - start, 0), min((j + 1) * block - start, size)
-            out = [*out[:-1], (out[-1][0], b)] if out and out[-1][1] == a else [*out, (a, b)]
-    return out
+    """The word ranges of a document that lie in the run of ``rest`` chosen blocks from block ``phase`` on."""
+    stop = phase + rest
+    runs = [(0, (stop - blocks) * block), (phase * block, stop * block)]
+    inside = [(max(a - start, 0), min(b - start, size)) for a, b in runs]
+    return [(a, b) for a, b in inside if a < b]
 
 
 def taken_texts(mixed: DataFrame) -> DataFrame:

@@ -118,6 +118,24 @@ def test_mix_meets_targets_and_texts_agree(spark, sf001, odd_docs):
     assert taken_texts(mix_sources(odd_docs.limit(0))).count() == 0
 
 
+def test_a_tiny_source_leaves_the_texts_of_others_whole(spark):
+    large = [(i, " ".join(f"w{i}x{k}" for k in range(400)), "large") for i in range(300)]
+    docs = spark.createDataFrame([*large, (900, "only six words stand in here", "tiny")], "doc_id long, text string, source string")
+    mixed = mix_sources(docs, MixPlan(share=0.75))
+    rows = taken_texts(mixed).filter("source = 'large'").collect()
+    whole = {i: text for i, text, _ in large}
+    assert sum(r["text"] != whole[r["doc_id"]] for r in rows) <= 2
+    taken = sum(len(r["text"].split()) for r in rows)
+    assert abs(taken - mixed.filter("source = 'large'").first()["mix"]["target"]) <= 512
+
+
+def test_a_small_source_gives_connected_words(spark):
+    words = [f"w{k}" for k in range(100)]
+    docs = spark.createDataFrame([(1, " ".join(words), "a")], "doc_id long, text string, source string")
+    text, = [r["text"] for r in taken_texts(mix_sources(docs, MixPlan(share=0.75))).collect()]
+    assert len(text.split()) == 75 and text.count("\n") <= 1
+
+
 def test_chosen_blocks_number_the_quota():
     for blocks, rest, phase in itertools.product(range(1, 9), range(9), range(9)):
         if rest < blocks and phase < blocks:
