@@ -28,10 +28,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = near_duplicates(docs)
+    """Keep the first row of each group of near copies. Ids may repeat or be missing, so rows get numbers of their own."""
+    docs = write_temp_table(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates(docs.select(F.col("_row").alias("doc_id"), "text"))
     extra = write_temp_table(groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("extra")), "near-copies")
-    return docs.join(small_side(extra), docs["doc_id"] == F.col("extra"), "left_anti")
+    return docs.join(small_side(extra), docs["_row"] == F.col("extra"), "left_anti").drop("_row")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

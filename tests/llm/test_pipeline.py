@@ -23,6 +23,13 @@ def test_stages_take_effect(spark, tmp_path):
     assert sum(r["n_words"] for r in packed) == sum(len(r["text"].split()) for r in kept["source mix"])
 
 
+def test_one_of_near_copies_stays_whatever_their_ids(spark, tmp_path):
+    cat, dog = "the small cat sat on the old mat near the door", "a large dog ran over seven green hills last summer"
+    docs = spark.createDataFrame([(1, cat), (1, cat), (None, cat), (1, dog), (None, dog)], "doc_id long, text string")
+    kept = pipeline.keep_one_of_near_copies(spark, docs, str(tmp_path)).collect()
+    assert sorted(r["text"] for r in kept) == [dog, cat]
+
+
 def test_pipeline_over_no_documents(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
