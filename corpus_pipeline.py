@@ -19,12 +19,16 @@ from reviewprep.session import write_temp_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without any language (no text or no letters), and fill in missing language labels."""
-    found = language_columns(fit_language_model(docs), docs)["lang_pred"]
+    """Drop documents without any language (no text or no letters), and fill in missing language labels.
+
+    Without any labelled text no language is known; then every text with letters stays, as undetermined."""
+    model = fit_language_model(docs)
+    found = language_columns(model, docs)["lang_pred"]
     # As a generated column it is computed once; a filter on a plain one would compute it again.
     found = docs.select("*", F.explode(F.array(found)).alias("_found"))
     lang = F.coalesce("lang", "_found").alias("lang")
-    return found.filter(F.col("_found") != UNDETERMINED).select(*[lang if c == "lang" else F.col(c) for c in docs.columns])
+    known = F.col("_found") != UNDETERMINED if model.languages else F.col("text").rlike(r"\p{L}")
+    return found.filter(known).select(*[lang if c == "lang" else F.col(c) for c in docs.columns])
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -30,6 +30,12 @@ def test_one_of_near_copies_stays_whatever_their_ids(spark, tmp_path):
     assert sorted(r["text"] for r in kept) == [dog, cat]
 
 
+def test_texts_stay_when_no_language_is_labelled(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "the small cat", None), (2, "12 34", None), (3, None, None)], "doc_id long, text string, lang string")
+    kept = pipeline.keep_known_languages(spark, docs, str(tmp_path)).collect()
+    assert [(r["doc_id"], r["lang"]) for r in kept] == [(1, "und")]
+
+
 def test_pipeline_over_no_documents(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
