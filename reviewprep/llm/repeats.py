@@ -14,7 +14,7 @@ long; q is its smallest period. All runs of a text are found in time that grows
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import count
 
@@ -32,6 +32,7 @@ REPEATS = 4
 SHORTEST_RUN = 6
 SHARED_PERIODS = 32  # periods below this one share their tiles
 TILE_WORDS = 4096
+SOLVED_TOGETHER = 64
 RUNS = "array<struct<start: long, length: long, period: long>>"
 
 
@@ -79,40 +80,57 @@ def prime_factors(n: int) -> tuple[int, ...]:
     return (*found, n) if n > 1 else tuple(found)
 
 
-def fragments(low: int, high: int, start: int, stop: int, around: np.ndarray) -> list[tuple[int, int, int]]:
-    """(period, first, end) for each stretch of the tile in which each word equals the one a period later."""
+def fragments(low: int, high: int, group: Sequence[tuple[int, int, np.ndarray]]) -> list[tuple[int, int, int, int]]:
+    """(tile, period, first, end) for each stretch of a tile in which each word equals the one a period later.
+
+    The tiles of ``group`` (first position, position after the last, words around them) lie side by side in one
+    array, with a margin between them, so that short texts cost little each.
+    """
     half = high // 2
     pad = 3 * half
-    before = min(start, pad)
-    w = np.concatenate([np.full(pad - before, -1, np.int32), around, np.full(5 * half, -2, np.int32)])
-    shift = start - pad  # position in the text of w[0]
-    found: dict[int, list[list[int]]] = defaultdict(list)
+    parts, offset, size = [], [], 0
+    for start, _, around in group:
+        parts += [np.full(pad - min(start, pad), -1, np.int32), around, np.full(5 * half, -2, np.int32)]
+        offset.append(size + pad - start)  # from a position in the text to one in the array
+        size += sum(map(len, parts[-3:]))
+    w, offset = np.concatenate(parts), np.array(offset)
+    starts, stops = np.array([(start, stop) for start, stop, _ in group]).T
+    found: dict[tuple[int, int], list[list[int]]] = defaultdict(list)
     p = low
     while p < high:
-        at = np.arange(-(-start // (3 * p)) * 3 * p, stop, 3 * p) - shift
-        b, q = np.nonzero(w[at[:, None] + np.arange(p, 2 * p)] == w[at][:, None])
-        b, q = at[b], q + p
+        first = -(-starts // (3 * p)) * 3 * p
+        each = np.maximum(-(-(stops - first) // (3 * p)), 0)
+        tile = np.repeat(np.arange(len(group)), each)
+        at = (first + offset)[tile] + 3 * p * (np.arange(len(tile)) - (np.cumsum(each) - each)[tile])
+        near = np.nonzero(w[at[:, None] + np.arange(p, 2 * p)] == w[at][:, None])
+        b, q = at[near[0]], near[1] + p
         # A run goes on for one and a half periods on one side at least.
-        on = np.zeros((2, len(b)), dtype=bool)
-        for side, sign in enumerate((1, -1)):
-            on[side] = np.logical_and.reduce([w[b + sign * o] == w[b + sign * o + q] for o in (1, min(2, p + 1), p // 2, p)])
-        b, q = b[on.any(axis=0)], q[on.any(axis=0)]
-        for position in np.unique(b).tolist():
+        on = np.zeros(len(b), dtype=bool)
+        for sign in (1, -1):
+            rows = np.arange(len(b))
+            for o in (1, min(2, p + 1), p // 2, p, p + p // 2 - 1):
+                rows = rows[w[b[rows] + sign * o] == w[b[rows] + sign * o + q[rows]]]
+            on[rows] = True
+        where, b, q = tile[near[0][on]], b[on], q[on]
+        cuts = np.flatnonzero(np.diff(b, prepend=-1))
+        for i, j in zip(cuts.tolist(), [*cuts[1:].tolist(), len(b)]):
+            position, own_tile = int(b[i]), int(where[i])
             right = z_function(w[position:position + 5 * p].tolist())
             back = w[position - 3 * p:position + 2 * p][::-1].tolist()
             left = z_function(back[2 * p:] + [-3] + back)[3 * p + 1:]
-            for period in q[b == position].tolist():
+            in_text = position - int(offset[own_tile])
+            for period in q[i:j].tolist():
                 l, r = left[2 * p - period], right[period]
                 shorter = (period // f for f in prime_factors(period))
                 if l + r < 3 * p or any(right[d] >= r + period - d and left[2 * p - d] >= l for d in shorter):
                     continue
-                own = found[period]
-                if own and own[-1][1] >= position - l + shift:
-                    own[-1][1] = position + r + shift
+                own = found[own_tile, period]
+                if own and own[-1][1] >= in_text - l:
+                    own[-1][1] = in_text + r
                 else:
-                    own.append([position - l + shift, position + r + shift])
+                    own.append([in_text - l, in_text + r])
         p *= 2
-    return [(period, a, z) for period, own in found.items() for a, z in own]
+    return [(t, period, a, z) for (t, period), own in found.items() for a, z in own]
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,8 +151,14 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["k1", "k2", "period", "first", "end"]
     for batch in batches:
-        rows = [(k1, k2, *f) for k1, k2, *where, words in zip(*(c.to_pylist() for c in batch.columns))
-                for f in fragments(*where, np.frombuffer(words, dtype=np.int32))]
+        groups = defaultdict(list)
+        for k1, k2, low, high, start, stop, words in zip(*(c.to_pylist() for c in batch.columns)):
+            groups[low, high].append((k1, k2, (start, stop, np.frombuffer(words, dtype=np.int32))))
+        rows = []
+        for scale, members in groups.items():
+            for i in range(0, len(members), SOLVED_TOGETHER):
+                some = members[i:i + SOLVED_TOGETHER]
+                rows += [(*some[t][:2], *f) for t, *f in fragments(*scale, [m[2] for m in some])]
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names)
 

@@ -38,8 +38,11 @@ def made_up_texts():
 
 def stitched(words):
     by_period = {}
-    for tile in tiles(words):
-        for q, a, z in fragments(*tile):
+    groups = {}
+    for low, high, *tile in tiles(words):
+        groups.setdefault((low, high), []).append(tile)
+    for scale, group in groups.items():
+        for _, q, a, z in fragments(*scale, group):
             by_period.setdefault(q, []).append((a, z))
     found = {}
     for q in sorted(by_period):
