@@ -5,6 +5,8 @@ Each takes (spark, data_dir), reads whole tables and returns its full result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,9 @@ from reviewprep.llm.mixing import mix_sources
 from reviewprep.llm.packing import pack
 from reviewprep.llm.secret_scan import RULES, find_secrets
 from reviewprep.llm.simhash import near_duplicates
+from reviewprep.llm.token_files import read_documents, shard_starts, write_token_files
 from reviewprep.llm.vector_search import encode_vectors, fit_encoder, nearest_codes, nearest_vectors, usable_vectors
+from reviewprep.session import work_path
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -91,3 +95,13 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in general],
                         F.sha2(line(F.filter("found", lambda s: s["kind"].isin(general))), 256).alias("base_sha256"),
                         line(F.col("found")).alias("spans"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each document lies in the token files of the corpus, read back from these files, with a checksum of its
+    ids. ``tokenizer_dir`` (by default the environment's TOKENIZER_DIR) holds byte_bpe_50k.json."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    shards = write_token_files(read(spark, data_dir, "documents"), work_path(spark, "tokens"), tokenizer)
+    found = read_documents(shards).select("doc_id", "part", "shard", "inside", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return found.join(shard_starts(shards), ["part", "shard"]).select(
+        "doc_id", (F.col("first") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32")
