@@ -32,7 +32,8 @@ REPEATS = 4
 SHORTEST_RUN = 6
 SHARED_PERIODS = 32  # periods below this one share their tiles
 TILE_WORDS = 4096
-SOLVED_TOGETHER = 64
+TEXTS_TOGETHER = 256
+TILES_TOGETHER = 64
 RUNS = "array<struct<start: long, length: long, period: long>>"
 
 
@@ -133,34 +134,21 @@ def fragments(low: int, high: int, group: Sequence[tuple[int, int, np.ndarray]])
     return [(t, period, a, z) for (t, period), own in found.items() for a, z in own]
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["k1", "k2", "low", "high", "start", "stop", "words"]
-    for batch in batches:
-        rows, held = [], 0
-        for k1, k2, text in zip(*(c.to_pylist() for c in batch.columns)):
-            for *where, around in tiles(word_numbers(text)):
-                rows.append((k1, k2, *where, around.tobytes()))
-                held += len(around)
-                if held > 1 << 20:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
-                    rows, held = [], 0
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
-
-
 def _solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut texts into tiles and solve those of one scale together; only the fragments leave the task."""
     names = ["k1", "k2", "period", "first", "end"]
     for batch in batches:
-        groups = defaultdict(list)
-        for k1, k2, low, high, start, stop, words in zip(*(c.to_pylist() for c in batch.columns)):
-            groups[low, high].append((k1, k2, (start, stop, np.frombuffer(words, dtype=np.int32))))
-        rows = []
-        for scale, members in groups.items():
-            for i in range(0, len(members), SOLVED_TOGETHER):
-                some = members[i:i + SOLVED_TOGETHER]
-                rows += [(*some[t][:2], *f) for t, *f in fragments(*scale, [m[2] for m in some])]
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names)
+        for i in range(0, len(batch), TEXTS_TOGETHER):
+            groups, rows = defaultdict(list), []
+            for k1, k2, text in zip(*(c.to_pylist() for c in batch.slice(i, TEXTS_TOGETHER).columns)):
+                for low, high, *tile in tiles(word_numbers(text)):
+                    groups[low, high].append((k1, k2, tile))
+            for scale, members in groups.items():
+                for j in range(0, len(members), TILES_TOGETHER):
+                    some = members[j:j + TILES_TOGETHER]
+                    rows += [(*some[t][:2], *f) for t, *f in fragments(*scale, [m[2] for m in some])]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names)
 
 
 def find_runs(docs: DataFrame) -> DataFrame:
@@ -173,8 +161,7 @@ def find_runs(docs: DataFrame) -> DataFrame:
     keys = [F.xxhash64("text"), F.xxhash64(F.lit(1), F.col("doc_id").cast("string"), "text")]
     texts = docs.filter("text is not null").select(
         keys[0].alias("k1"), keys[1].alias("k2"), F.col("text").cast("binary").alias("text"))
-    cut = texts.mapInArrow(_cut, "k1 long, k2 long, low long, high long, start long, stop long, words binary")
-    found = cut.mapInArrow(_solve, "k1 long, k2 long, period long, first long, end long").distinct()
+    found = texts.mapInArrow(_solve, "k1 long, k2 long, period long, first long, end long").distinct()
 
     line = Window.partitionBy("k1", "k2", "period").orderBy("first", "end")
     apart = F.col("first") > F.max("end").over(line.rowsBetween(Window.unboundedPreceding, -1))

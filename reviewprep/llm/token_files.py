@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from itertools import count, islice
 
 import numpy as np
@@ -27,7 +28,7 @@ END_OF_DOCUMENT = 0
 SHARD_TOKENS = 1 << 18
 FREQUENT = 16
 LEAST_GAIN = 0.005
-CACHED_WORDS = 500_000
+CACHED_WORDS = 800_000
 ENCODED_TOGETHER = 500
 SHARD_COLUMNS = ("part long, shard long, doc_ids array<{kind}>, n_tokens array<long>, symbols long, sequence binary, "
                  "pairs binary, lengths binary")
@@ -78,13 +79,19 @@ class WordwiseEncoder:
         self.bytes_of = np.zeros(self.symbols, dtype=np.int64)
         self.bytes_of[list(vocabulary.values())] = [len(t) for t in vocabulary]
         self.hashes = WordHashes()
-        self._forget()
-
-    def _forget(self) -> None:
         self.numbers: dict[bytes, int] = defaultdict(count().__next__)
-        self.first, self.length = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.first, self.length, self.uses = (np.zeros(0, np.int64) for _ in range(3))
         self.ids = np.zeros(0, np.uint32)
 
+    def _forget(self) -> None:
+        """Keep the half of the words that most calls used."""
+        keep = np.sort(np.argsort(-self.uses, kind="stable")[:len(self.uses) // 2])
+        words = list(self.numbers)
+        self.numbers = defaultdict(count(len(keep)).__next__, {words[k]: i for i, k in enumerate(keep.tolist())})
+        self.ids = self.ids[ranges(self.first[keep], self.length[keep])]
+        self.length, self.uses = self.length[keep], self.uses[keep]
+        self.first = np.cumsum(self.length) - self.length
+
     def _encode(self, texts: Sequence[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
@@ -104,6 +111,7 @@ class WordwiseEncoder:
         first[~joined] = len(ids) + np.cumsum(lengths[~joined]) - lengths[~joined]
         self.first = np.concatenate([self.first, first + len(self.ids)])
         self.length = np.concatenate([self.length, lengths])
+        self.uses = np.concatenate([self.uses, np.zeros(len(new), np.int64)])
         self.ids = np.concatenate([self.ids, ids, np.array([i for x in alone for i in x], dtype=np.uint32)])
 
     def __call__(self, texts: Sequence[str]) -> list[np.ndarray]:
@@ -125,6 +133,7 @@ class WordwiseEncoder:
         number = np.array(list(map(self.numbers.__getitem__, words)), dtype=np.int64)
         if len(self.numbers) > len(self.first):
             self._learn()
+        self.uses[number] += 1
         number = number[same]
         length = self.length[number]
         ids = self.ids[ranges(self.first[number], length)]
@@ -135,6 +144,12 @@ class WordwiseEncoder:
         return out
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(file: bytes) -> WordwiseEncoder:
+    """One encoder for all tasks of a worker, so that the words it has learned serve the next task."""
+    return WordwiseEncoder(file)
+
+
 def compress(ids: np.ndarray, symbols: int, frequent: int = FREQUENT) -> tuple[np.ndarray, np.ndarray]:
     """(sequence, pairs): ``pairs[k]`` stands behind symbol ``symbols + k``.
 
@@ -220,7 +235,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str) -> DataFr
         tokenizer = f.read()
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, number = WordwiseEncoder(tokenizer), TaskContext.get().partitionId(), count()
+        encoder, part, number = shared_encoder(tokenizer), TaskContext.get().partitionId(), count()
         keys, rows, held = [], [], 0
 
         def shard() -> pa.RecordBatch:

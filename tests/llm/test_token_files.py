@@ -9,7 +9,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from reviewprep.llm import jobs
+from reviewprep.llm import jobs, token_files
 from reviewprep.llm.token_files import (WordwiseEncoder, compress, decompress, expansion_lengths, read_documents, read_range,
                                         shard_starts, write_token_files)
 from reviewprep.session import work_path
@@ -31,7 +31,8 @@ def made_up_texts(n):
     return ["", " ", "\n", "word", " word ", *["".join(rng.choices(PIECES, k=rng.randint(1, 30))) for _ in range(n)]]
 
 
-def test_words_encode_like_whole_texts():
+def test_words_encode_like_whole_texts(monkeypatch):
+    monkeypatch.setattr(token_files, "CACHED_WORDS", 900)  # some words are forgotten and learned again
     texts = made_up_texts(1500)
     encoder = WordwiseEncoder(open(FILE, "rb").read())
     whole = [e.ids for e in Tokenizer.from_file(FILE).encode_batch(texts, add_special_tokens=False)]
