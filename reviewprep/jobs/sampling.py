@@ -10,9 +10,7 @@ SAMPLE_SIZE = 1000
 
 def sample_exact(spark, data_dir):
     """Exactly 1000 distinct reviews, reproducible from seed 42."""
-    rows = unique_reviews(reviews(spark, data_dir), "review_id", "user_id", "parent_asin", "category",
-                          "rating", "text", "timestamp")
-    return sampling.sample_exact(rows, SAMPLE_SIZE, CFG.seed)
+    return sampling.sample_by_key(reviews(spark, data_dir), SAMPLE_SIZE, CFG.seed)
 
 
 def balance_categories(spark, data_dir):

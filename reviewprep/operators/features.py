@@ -16,7 +16,7 @@ from reviewprep.functions.numeric import round_even
 from reviewprep.functions.text import clean_text_from_config, code_points, word_count
 from reviewprep.functions.time import calendar_columns, epoch_ms
 from reviewprep.operators.joins import join_per_key
-from reviewprep.session import write_temp_table
+from reviewprep.session import ROW, write_addressed_table
 
 META_COLUMNS = ("main_category", "average_rating", "rating_number")
 
@@ -147,15 +147,17 @@ def engineer_features(df: DataFrame, meta: DataFrame | None = None,
     out = temporal_features(df, "timestamp", cfg.time_unit)
     out = text_features(out, "text", cfg)
     out = title_features(out, "title", cfg)
-    # Stored, so that the two statistics do not clean all texts once more each.
-    narrow = write_temp_table(out.select("user_id", "parent_asin", "rating", "text_length", "word_count"), "measures")
-    out = attach_stats(out, narrow, "user_id", "user")
-    out = attach_stats(out, narrow, "parent_asin", "item")
+    # Texts are cleaned once and stored. All joins by user or product run on narrow rows, which then join the texts once.
+    out = write_addressed_table(out, "row_features")
+    measures = out.select(ROW, "user_id", "parent_asin", "rating", "text_length", "word_count")
+    keyed = attach_stats(measures, measures, "user_id", "user")
+    keyed = attach_stats(keyed, measures, "parent_asin", "item")
     if meta is not None:
-        out = attach_item_metadata(out, meta)
+        keyed = attach_item_metadata(keyed, meta)
     first = [c for c in df.columns]
-    rest = [c for c in out.columns if c not in first]
-    return out.select(*first, *rest)
+    texts = [c for c in out.columns if c not in first and c != ROW]
+    rest = [c for c in keyed.columns if c not in measures.columns]
+    return out.join(keyed.select(ROW, *rest), ROW).select(*first, *texts, *rest)
 
 
 def train_only_stats(df: DataFrame, split_col: str = "split", key: str = "user_id",

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from reviewprep.functions.numeric import nan_to_null
 from reviewprep.functions.time import epoch_ms
+from reviewprep.operators.keyfilter import rows_with_keys
 from reviewprep.operators.ranking import counts_by_group, cuts_frame, hash_bucket, rank_segments
+from reviewprep.session import write_temp_table
 
 SPLITS = ("train", "valid", "test")
 
@@ -59,6 +61,21 @@ def sample_exact(df: DataFrame, n: int | None, seed: int = 42,
     return sample_per_group(df, n, (), identity, seed)
 
 
+def sample_by_key(df: DataFrame, n: int | None, seed: int = 42, key: str = "review_id") -> DataFrame:
+    """One row for each of exactly ``min(n, keys)`` different values of ``key``, with all columns; ``n`` of None or 0
+    keeps every key. Rows that share a key must be equal.
+
+    Keys are chosen before anything else is read, so only chosen rows are ever shuffled.
+    """
+    if not n:
+        return df.dropDuplicates([key])
+    chosen = write_temp_table(sample_exact(df.select(key).distinct(), n, seed, [key]), "chosen_keys")
+    named = rows_with_keys(df, chosen.filter(F.col(key).isNotNull()), [key])
+    if not chosen.filter(F.col(key).isNull()).isEmpty():
+        named = named.unionByName(df.filter(F.col(key).isNull()))
+    return named.dropDuplicates([key])
+
+
 def balance_categories(df: DataFrame, n: int | None = 100_000, seed: int = 42,
                        category_col: str = "category",
                        identity: Sequence[str] = ("review_id",)) -> DataFrame:

@@ -12,7 +12,7 @@ from reviewprep.operators.ranking import attach_dense_index
 from reviewprep.operators.reports import (category_counts, dataset_summary, degree_stats,
                                           rating_distribution)
 from reviewprep.operators.sampling import sample_per_group
-from reviewprep.session import is_outside, small_values, write_temp_table
+from reviewprep.session import ROW, is_outside, small_values, write_addressed_table
 from reviewprep.sources.conform import coerce_verified
 from reviewprep.sources.sinks import read_partitioned, write_id_mappings, write_interactions, write_table
 
@@ -54,6 +54,16 @@ def combine_sources(reviews: DataFrame, kcore: DataFrame) -> DataFrame:
     return left.unionByName(right)
 
 
+def index_keys(stored: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Number the users and products of an addressed table; returns (rows, user codes, item codes).
+
+    The codes are joined to the keys alone. Titles and texts take part only in the join that brings both codes back.
+    """
+    keys, user_map = attach_dense_index(stored.select(ROW, "user_id", "parent_asin"), "user_id", "user_idx")
+    keys, item_map = attach_dense_index(keys, "parent_asin", "item_idx")
+    return stored.join(keys.select(ROW, "user_idx", "item_idx"), ROW).select(*OUTPUT_COLUMNS), user_map, item_map
+
+
 def prepare_training_data(reviews: DataFrame, kcore: DataFrame, output_dir: str,
                           max_per_category: int | None = 100_000, seed: int = 42) -> TrainingData:
     """Cap each category, index users and items densely, and write rows, mappings and stats."""
@@ -62,11 +72,9 @@ def prepare_training_data(reviews: DataFrame, kcore: DataFrame, output_dir: str,
         raise NoSourceRowsError("no source rows: neither reviews nor dense sets hold data")
     identity = ["review_id", "split", "user_id", "parent_asin", "rating", "timestamp", "title", "text",
                 "verified_purchase"]
-    capped = write_temp_table(sample_per_group(rows, max_per_category, ["category"], identity, seed),
-                              "capped_interactions")
-    out, user_map = attach_dense_index(capped, "user_id", "user_idx")
-    out, item_map = attach_dense_index(out, "parent_asin", "item_idx")
-    out = out.select(*OUTPUT_COLUMNS)
+    capped = write_addressed_table(sample_per_group(rows, max_per_category, ["category"], identity, seed),
+                                   "capped_interactions")
+    out, user_map, item_map = index_keys(capped)
     base = output_dir.rstrip("/")
     paths = {"interactions": write_interactions(out, f"{base}/interactions")}
     paths.update(write_id_mappings(user_map.withColumnRenamed("user_id", "key").withColumnRenamed("user_idx", "idx"),

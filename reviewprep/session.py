@@ -62,6 +62,18 @@ def write_temp_table(df: DataFrame, name: str) -> DataFrame:
     return write_scratch_table(df, name)[0]
 
 
+ROW = "_row"
+
+
+def write_addressed_table(df: DataFrame, name: str) -> DataFrame:
+    """``write_temp_table`` with the address of each row in ``ROW``: the number of its file and its place there.
+
+    The address is stored, so narrow parts of the table can be joined and brought back to the rest of
+    their rows, which needs no key of its own.
+    """
+    return write_temp_table(df.withColumn(ROW, F.monotonically_increasing_id()), name)
+
+
 def write_scratch_table(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     """``write_temp_table`` that also returns the new folder, for callers that remove it later."""
     path = work_path(df.sparkSession, name)
