@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reviewprep.operators.joins import join_per_key
+from reviewprep.operators.peeling import Peeling, match_keys
 from reviewprep.session import materialize, remove_scratch_table, write_scratch_table
 
 DEFAULT_BROADCAST_KEYS = 2_000_000
@@ -34,6 +35,11 @@ DEFAULT_BROADCAST_KEYS = 2_000_000
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
+# Rounds that remove less than this share of a table of at least this many rows go on from a frontier.
+FRONTIER_SHARE = 0.05
+FRONTIER_ROWS = 50_000_000
+
+
 @dataclass
 class KCoreRound:
     round: int
@@ -82,10 +88,8 @@ def _prune_step(edges: DataFrame, keys: list[str], k: int, broadcast_keys: int,
     n_bad, rows_removed, n_bytes = int(obs.get["n"]), int(obs.get["rows"]), int(obs.get["bytes"])
     if n_bad == 0:
         return edges, 0, 0, False
-    bad_keys = bad.select(*keys)
-    if n_bad <= broadcast_keys and n_bytes <= broadcast_bytes:
-        return edges.join(F.broadcast(bad_keys), keys, "left_anti"), n_bad, rows_removed, False
-    return edges.join(bad_keys, keys, "left_anti"), n_bad, rows_removed, True
+    small = n_bad <= broadcast_keys and n_bytes <= broadcast_bytes
+    return match_keys(edges, bad, keys, "left_anti", small), n_bad, rows_removed, not small
 
 
 def kcore(
@@ -99,6 +103,7 @@ def kcore(
     broadcast_keys: int = DEFAULT_BROADCAST_KEYS,
     broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     on_round: Callable[[int, DataFrame], None] | None = None,
+    frontier_rows: int = FRONTIER_ROWS,
 ) -> KCoreResult:
     """Alternate user and item pruning until a round removes nothing or ``max_rounds`` ran.
 
@@ -107,8 +112,10 @@ def kcore(
     a group that stopped changing stays at its fixpoint, so one shared loop gives each group
     exactly its own result. Rows with a null user or item never survive. ``max_rounds=None``
     iterates to the true k-core. ``on_round(r, edges)`` is called with the input (``r = 0``)
-    and with the edges left after each round; those edges are written tables, so reading them
-    costs one scan.
+    and with the edges left after each round; reading them costs one scan.
+
+    Once a round removes few edges of a table of ``frontier_rows`` or more, later rounds read only the
+    edges next to removed keys (see ``peeling``). Smaller tables are counted again faster than laid out for that.
     """
     group_cols = list(group_cols)
     spark = edges.sparkSession
@@ -140,7 +147,7 @@ def kcore(
             # Kept until the round's own table is written, which reads it.
             after_users, path = write_scratch_table(after_users, "kcore_edges")
             scratch.append(path)
-        n -= ru
+        before, n = n, n - ru
         rows_after_users = n
         after_items, ni, ri, _ = _prune_step(
             after_users, group_cols + [item_col], min_item, broadcast_keys, broadcast_bytes)
@@ -153,10 +160,30 @@ def kcore(
         if nu == 0 and ni == 0:
             result.converged = True
             break
+        if n >= frontier_rows and before - n < FRONTIER_SHARE * before:
+            _peel(result, cur, [group_cols + [user_col], group_cols + [item_col]], (min_user, min_item), max_rounds, on_round)
+            return result
     result.edges = cur
     return result
 
 
+def _peel(result: KCoreResult, edges: DataFrame, keys: Sequence[list[str]], least: Sequence[int], max_rounds: int | None,
+          on_round: Callable[[int, DataFrame], None] | None) -> None:
+    """Carry on the rounds of ``result`` from a frontier; ``edges`` are those its last round left."""
+    peeling, n = Peeling(edges, keys, least), result.rows
+    while not result.converged and (max_rounds is None or len(result.rounds) < max_rounds):
+        users, user_rows = peeling.step(0)
+        items, item_rows = peeling.step(1)
+        n -= user_rows + item_rows
+        result.rounds.append(KCoreRound(len(result.rounds) + 1, n + item_rows, n, users, items))
+        result.converged = not users and not items
+        if on_round:
+            on_round(len(result.rounds), peeling.edges_left())
+    result.edges = write_scratch_table(peeling.edges_left(), "kcore_edges")[0]
+    if on_round is None:
+        peeling.close()
+
+
 def filter_by_degree(df: DataFrame, key: str, k: int) -> DataFrame:
     """Keep rows whose ``key`` has at least ``k`` rows (rows, not distinct partners); null keys drop.
     Rows of keys that hold a large share of the table stay spread over many tasks."""

@@ -74,10 +74,11 @@ def write_addressed_table(df: DataFrame, name: str) -> DataFrame:
     return write_temp_table(df.withColumn(ROW, F.monotonically_increasing_id()), name)
 
 
-def write_scratch_table(df: DataFrame, name: str) -> tuple[DataFrame, str]:
-    """``write_temp_table`` that also returns the new folder, for callers that remove it later."""
+def write_scratch_table(df: DataFrame, name: str, partition_col: str | None = None) -> tuple[DataFrame, str]:
+    """``write_temp_table`` that also returns the new folder, for callers that remove it later. With
+    ``partition_col`` each of its values gets a folder, which later filters on it can leave out."""
     path = work_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition_col)
     # The schema is known, so the read skips sampling file footers.
     return df.sparkSession.read.schema(df.schema).parquet(path), path
 
