@@ -17,9 +17,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewprep.llm.tables import table_of
+
 WORDS = r"[^\x20\x09-\x0D]+"
 MAX_PASSES = 2
 
@@ -104,10 +107,11 @@ def mix_sources(docs: DataFrame, plan: MixPlan = MixPlan()) -> DataFrame:
     want = targets(sizes, [plan.weights[i % len(plan.weights)] for i in range(len(sizes))], plan.share)
     quotas = sainte_lague(want, round(sum(want)), [MAX_PASSES * n for n in sizes])
     # A small source needs small blocks to come close to its target; those of the others don't depend on it.
-    table = spark.createDataFrame(
-        [(s, n, t, q, -(-n // plan.shard_tokens) or 1, max(1, min(plan.largest_block, n // 64)))
-         for (s, n), t, q in zip(sources, want, quotas)],
-        "_source string, _source_size long, _target double, _quota long, _shards long, _block long")
+    table = table_of(
+        spark, [(s, n, t, q, -(-n // plan.shard_tokens) or 1, max(1, min(plan.largest_block, n // 64)))
+                for (s, n), t, q in zip(sources, want, quotas)],
+        _source=pa.string(), _source_size=pa.int64(), _target=pa.float64(), _quota=pa.int64(), _shards=pa.int64(),
+        _block=pa.int64())
 
     def placed(df: DataFrame) -> DataFrame:
         joined = df.join(F.broadcast(table), df["source"].eqNullSafe(F.col("_source")))

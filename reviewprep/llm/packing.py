@@ -11,10 +11,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewprep.llm.mixing import WORDS, word_count
+from reviewprep.llm.tables import table_of
 
 BATCHES_PER_GROUP = 32
 
@@ -123,7 +125,7 @@ def pack(docs: DataFrame, plan: PackPlan = PackPlan(), with_text: bool = False)
         total = sum(n for x, n in histogram if low < x <= high)
         rows.append((low, high, each, -(-total // (each * BATCHES_PER_GROUP))))
         low = high
-    table = docs.sparkSession.createDataFrame(rows, "low long, padded_length long, per_batch long, groups long")
+    table = table_of(docs.sparkSession, rows, low=pa.int64(), padded_length=pa.int64(), per_batch=pa.int64(), groups=pa.int64())
     placed = pieces.join(F.broadcast(table), (F.col("n_words") > F.col("low")) & (F.col("n_words") <= F.col("padded_length")))
     placed = placed.withColumn("grp", F.pmod(F.xxhash64("doc_id", "piece", F.lit(plan.seed)), F.col("groups")))
     line = F.row_number().over(Window.partitionBy("padded_length", "grp").orderBy(
