@@ -16,6 +16,7 @@ from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ SHARD_TOKENS = 1 << 18
 FREQUENT = 16
 LEAST_GAIN = 0.005
 CACHED_WORDS = 800_000
-ENCODED_TOGETHER = 500
+CHARS_TOGETHER = 3_000_000
 SHARD_COLUMNS = ("part long, shard long, doc_ids array<{kind}>, n_tokens array<long>, symbols long, sequence binary, "
                  "pairs binary, lengths binary")
 
@@ -144,6 +145,13 @@ class WordwiseEncoder:
         return out
 
 
+def of_size(batch: pa.RecordBatch, chars: int) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch whose texts hold about ``chars`` characters each, or one longer text."""
+    part = np.cumsum(pc.utf8_length(batch["text"]).to_numpy(zero_copy_only=False), dtype=np.int64) // chars
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
+    return (batch.slice(a, z - a) for a, z in zip(cuts, cuts[1:]) if a < z)
+
+
 @lru_cache(maxsize=1)
 def shared_encoder(file: bytes) -> WordwiseEncoder:
     """One encoder for all tasks of a worker, so that the words it has learned serve the next task."""
@@ -214,12 +222,16 @@ def decompress(sequence: np.ndarray, pairs: np.ndarray, lengths: np.ndarray, sym
     stop = int(ends[-1]) if stop is None and len(ends) else stop or 0
     a, z = np.searchsorted(ends, first, side="right"), np.searchsorted(ends, stop, side="left") + 1
     skipped = first - int(ends[a - 1]) if a else first
-    out = sequence[a:z]
-    while (new := out >= symbols).any():
-        wide = np.repeat(out, 1 + new)
+    # The ids behind every new symbol, all in one row after the plain symbols, so that one lookup decodes the range.
+    folded = np.arange(symbols, symbols + len(pairs), dtype=np.uint32)
+    while (new := folded >= symbols).any():
+        wide = np.repeat(folded, 1 + new)
         at = np.flatnonzero(new) + np.arange(int(new.sum()))
-        wide[at], wide[at + 1] = pairs[out[new] - symbols].T
-        out = wide
+        wide[at], wide[at + 1] = pairs[folded[new] - symbols].T
+        folded = wide
+    table = np.concatenate([np.arange(symbols, dtype=np.uint32), folded])
+    starts = np.concatenate([np.arange(symbols), symbols + np.cumsum(lengths, dtype=np.int64) - lengths])
+    out = table[ranges(starts[sequence[a:z]], size[a:z])]
     return out[skipped:skipped + stop - first]
 
 
@@ -248,8 +260,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str) -> DataFr
 
         for batch in batches:
             key_type = batch.schema.field("doc_id").type
-            for i in range(0, len(batch), ENCODED_TOGETHER):
-                some = batch.slice(i, ENCODED_TOGETHER)
+            for some in of_size(batch, CHARS_TOGETHER):
                 for key, ids in zip(some["doc_id"].to_pylist(), encoder(some["text"].to_pylist())):
                     keys.append(key)
                     rows.append(np.append(ids, np.uint32(END_OF_DOCUMENT)))
