@@ -29,8 +29,8 @@ END_OF_DOCUMENT = 0
 SHARD_TOKENS = 1 << 18
 FREQUENT = 16
 LEAST_GAIN = 0.005
-CACHED_WORDS = 800_000
-CHARS_TOGETHER = 3_000_000
+CACHED_WORDS = 400_000
+CHARS_TOGETHER = 2_000_000
 SHARD_COLUMNS = ("part long, shard long, doc_ids array<{kind}>, n_tokens array<long>, symbols long, sequence binary, "
                  "pairs binary, lengths binary")
 
