@@ -110,19 +110,17 @@ def test_porter_examples(word, stem):
 
 
 def test_clean_text_unit_cases(spark):
-    # Made-up review snippets covering entities, tags, links and Unicode spacing.
+    # Texts at the limits of the rules: a tag never closed, tags inside a link, a link that ends the text, letters
+    # outside ASCII next to symbols, and entities decoded once only.
     cases = [
-        "Ten knives, NO rust after a year!?! 🔪", "<div>Lid <em>fits</em> the small pot</div>",
-        "Manual: https://pots.test/a?b=1 (page 3)", "a<br>b &amp;lt; &copy 2020 &#150; x",
+        "1 < 2 <b x", "http://x.test/<i>p</i>/q z", "_ https://x.test", "ß±Ä=½", "a<br>b &amp;lt; &copy 2020 &#150; x",
         "Café olé\tdon't  HTTPS://X.com  ", None, "", "    ",
     ]
     df = spark.createDataFrame([(c,) for c in cases], "t string")
     got = [r[0] for r in df.select(T.clean_text(F.col("t"))).collect()]
     assert got == [brute.clean_text(c) for c in cases]
-    assert got[0] == "ten knives, no rust after a year!?!"
-    assert got[1] == "lid fits the small pot"
-    assert got[2] == "manual: page 3"
+    assert got[:4] == ["1 2 b x", "z", "_", "ß ä ½"]
     prefix = df.select(T.strip_urls(F.col("t"), "prefix")).collect()[2][0]
-    assert prefix == "Manual: ots.test/a?b=1 (page 3)"
+    assert prefix == "_ .test"
     again = spark.createDataFrame([(g,) for g in got], "t string").select(T.clean_text(F.col("t"))).collect()
     assert [r[0] for r in again] == got
