@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reviewprep.llm.components import connected_components
 from reviewprep.llm.gated_model import GatedModel, Shape, Stream, initial
-from reviewprep.llm.language_model import Plan, score_documents, words_of
+from reviewprep.llm.language_model import Plan, score_documents
 from reviewprep.llm.mixing import MixPlan, chosen_ranges, mix_sources, sainte_lague, taken_texts, targets
 from reviewprep.llm.packing import PackPlan, optimal_boundaries, pack
 from reviewprep.llm.simhash import GolayCode, fingerprint, fuzzy_keys, near_duplicates, similar_links
@@ -236,7 +236,7 @@ def test_state_runs_on_over_windows():
 def test_scores_of_documents(spark, sf001, odd_docs):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     rows = {r["doc_id"]: r for r in score_documents(docs, F.col("doc_id") % 5 != 0).collect()}
-    words = {r["doc_id"]: [*words_of(r["text"]), None] for r in docs.collect()}
+    words = {r["doc_id"]: [*(r["text"] or "").encode().lower().split(), None] for r in docs.collect()}
     counts = Counter(w for i, ws in words.items() if i % 5 for w in ws)
     total = np.log10(counts.total() + len(counts) + 1)
     for i, ws in words.items():
