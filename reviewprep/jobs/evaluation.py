@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from reviewprep.jobs._common import CFG, FIRST_ROWS_SQL, VALID_RATING_SQL, complete, kcore_edges, reviews
 from reviewprep.jobs.features import TEMPORAL_SPLIT_CTE
-from reviewprep.operators import cleaning, evaluation, kcore, sampling
+from reviewprep.operators import cleaning, evaluation, kcore, recommend, sampling
 from reviewprep.session import work_path, write_temp_table
 from reviewprep.sources import sinks
 
@@ -18,12 +18,17 @@ def popularity_baseline_eval(spark, data_dir):
     return evaluation.popularity_eval(split, CFG.eval_cutoffs)
 
 
-def factorize_ratings(spark, data_dir):
-    """Validation-rating predictions of a biased 128-factor model fitted on train rows."""
+def _rating_split(spark, data_dir):
+    """The default k-core with its temporal split, stored once for all that read it."""
     core = kcore.kcore(kcore_edges(reviews(spark, data_dir), extra=("timestamp",)), CFG.min_user_interactions,
                        CFG.min_item_interactions, CFG.kcore_max_rounds).edges
-    split = write_temp_table(
+    return write_temp_table(
         sampling.split_temporal(core, CFG.train_ratio, CFG.val_ratio, "timestamp", CFG.time_unit), "rating-split")
+
+
+def factorize_ratings(spark, data_dir):
+    """Validation-rating predictions of a biased 128-factor model fitted on train rows."""
+    split = _rating_split(spark, data_dir)
     model = evaluation.factorize_ratings(split, rank=128, seed=CFG.seed)
     base = work_path(spark, "factors")
     sinks.write_table(model.user_factors, f"{base}/user_factors")
@@ -31,6 +36,19 @@ def factorize_ratings(spark, data_dir):
     return model.predictions
 
 
+def recommend_products(spark, data_dir):
+    """For each user the hundred best products they have not reviewed, learned from train rows.
+
+    The lists are written as a table, and beside them their recall on test rows next to that of one list of
+    the most popular products."""
+    split = _rating_split(spark, data_dir)
+    base = work_path(spark, "recommendations")
+    found = recommend.recommend(split.filter("split = 'train'"), seed=CFG.seed)
+    lists = spark.read.schema(found.schema).parquet(sinks.write_table(found, f"{base}/lists"))
+    sinks.write_table(recommend.recall_of_lists(split, lists), f"{base}/recall")
+    return lists
+
+
 POPULARITY_METRICS_SQL = f"""WITH {FIRST_ROWS_SQL.strip()},
 base AS (SELECT * FROM first_rows WHERE user_id IS NOT NULL AND parent_asin IS NOT NULL AND {VALID_RATING_SQL}),
 {TEMPORAL_SPLIT_CTE},
