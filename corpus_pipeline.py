@@ -15,13 +15,22 @@ from reviewprep.llm.packing import pack
 from reviewprep.llm.secret_scan import redact
 from reviewprep.llm.simhash import near_duplicates
 from reviewprep.llm.tables import small_side
-from reviewprep.session import write_temp_table
+from reviewprep.session import remove_scratch_table, write_scratch_table, write_temp_table
+
+BATCH_BYTES = 4 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """From now on, hand texts to Python in batches of about ``BATCH_BYTES``. By default a batch may hold 64 MB, which
+    each worker, and the executor beside it, would need several times over."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without any language (no text or no letters), and fill in missing language labels.
 
     Without any labelled text no language is known; then every text with letters stays, as undetermined."""
+    bound_batches(spark)
     model = fit_language_model(docs)
     found = language_columns(model, docs)["lang_pred"]
     # As a generated column it is computed once; a filter on a plain one would compute it again.
@@ -33,6 +42,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first row of each group of near copies. Ids may repeat or be missing, so rows get numbers of their own."""
+    bound_batches(spark)
     docs = write_temp_table(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
     groups = near_duplicates(docs.select(F.col("_row").alias("doc_id"), "text"))
     extra = write_temp_table(groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("extra")), "near-copies")
@@ -41,6 +51,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace secrets in the texts by their kind; every document stays."""
+    bound_batches(spark)
     return with_length(redact(docs))
 
 
@@ -68,8 +79,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents table of ``data_dir``."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    """Apply all stages to the documents table of ``data_dir``. A stage's table goes once the next one is stored."""
+    docs, before = spark.read.parquet(f"{data_dir}/documents.parquet"), None
     for name, stage in STAGES:
-        docs = write_temp_table(stage(spark, docs, data_dir), name.lower().replace(" ", "-"))
+        docs, path = write_scratch_table(stage(spark, docs, data_dir), name.lower().replace(" ", "-"))
+        if before:
+            remove_scratch_table(spark, before)
+        before = path
     return docs
