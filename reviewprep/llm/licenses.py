@@ -75,8 +75,9 @@ TEMPLATES = {
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
-for _name in ("BSD", "ISC", "zlib", "BSD 2-Clause", "BSD 3-Clause", "GPLv2", "GPLv3", "LGPLv2.1", "LGPLv3", "AGPLv3"):
-    TEMPLATES[_name.replace(" ", "-")] = f"Released under the {_name} License."
+for _id, _name in {"BSD": "BSD", "ISC": "ISC", "Zlib": "zlib", "BSD-2-Clause": "BSD 2-Clause", "BSD-3-Clause": "BSD 3-Clause",
+                   "GPL-2.0": "GPLv2", "GPL-3.0": "GPLv3", "LGPL-2.1": "LGPLv2.1", "LGPL-3.0": "LGPLv3", "AGPL-3.0": "AGPLv3"}.items():
+    TEMPLATES[f"{_id}-named"] = f"Released under the {_name} License."
 
 # By family: its name, and each version with the date in the title of its full text.
 GNU = {
@@ -126,6 +127,24 @@ for _short, _name in CREATIVE_COMMONS.items():
     TEMPLATES[f"CC-{_short}-4.0-opening"] = f"""By exercising the Licensed Rights (defined below), You accept and agree to be
         bound by the terms and conditions of this Creative Commons {_name} 4.0 International Public License"""
 
+FORMS = re.compile("-(text|opening|licensed|released|distributed|plain|named|title|tag|field)$")
+
+
+def license_of(template: str) -> str:
+    """The licence that a template stands for: its name without the form of the notice."""
+    return FORMS.sub("", template)
+
+
+# Titles, tags and fields as they stand in readme files, package data and file headers.
+WHOLE = ("-title", "-tag", "-field")
+TEMPLATES["MIT-title"] = "The MIT License (MIT)"
+TEMPLATES["Apache-2.0-plain"] = "Licensed under the Apache License 2.0."
+for _id, _name in {"MIT": "MIT License", "Apache-2.0": "Apache 2.0", "BSD-2-Clause": "BSD 2-Clause", "BSD-3-Clause": "BSD 3-Clause",
+                   "GPL-2.0": "GPL v2", "GPL-3.0": "GPL v3", "MPL-2.0": "MPL 2.0"}.items():
+    TEMPLATES[f"{_id}-field"] = f"License: {_name}"
+for _id in sorted({license_of(name) for name in TEMPLATES} - {"BSD", *GNU}):
+    TEMPLATES[f"{_id}-tag"] = f"SPDX-License-Identifier: {_id}"
+
 
 def bigrams(text: str) -> list[tuple[bytes, bytes]]:
     words = WORD.findall(text.encode().lower())
@@ -143,9 +162,11 @@ class LicenseMatcher:
 
     def passages(self, found: list[tuple[int, tuple]], name: str) -> Iterator[tuple[float, int, int, str]]:
         """(-Dice, first bigram, last bigram, name) of every passage that reaches the threshold and starts and
-        ends in one of the template's bigrams. With n and m bigrams, 2 * min(n, m) / (n + m) bounds the Dice."""
+        ends in one of the template's bigrams. With n and m bigrams, 2 * min(n, m) / (n + m) bounds the Dice.
+        A title, tag or field is too short to tell licences apart if a word differs, so all its bigrams must be there."""
         grams = self.templates[name]
         n = grams.total()
+        needed = n if name.endswith(WHOLE) else 0
         # The small change keeps rounding from raising a whole number to the next.
         low = math.ceil(n * self.threshold / (2 - self.threshold) - 1e-9)
         high = n * (2 - self.threshold) / self.threshold
@@ -164,12 +185,12 @@ class LicenseMatcher:
                     left[g] -= 1
                     shared += 1
                 dice = 2 * shared / (n + size)
-                if size >= low and dice >= self.threshold:
+                if size >= low and shared >= needed and dice >= self.threshold:
                     yield -dice, first, last, name
 
     def __call__(self, text: str | None) -> list[tuple[str, float, int, int]]:
-        """(licence, Dice, start, end) in code points, by position. Of passages that overlap the best stays;
-        between equals the first, then the longest, then the first licence by name."""
+        """(template, Dice, start, end) in code points, by position. Of passages that overlap the best stays;
+        between equals the first, then the longest, then the first template by name."""
         grams = bigrams(text) if text else []
         hits = defaultdict(list)
         for i, g in enumerate(grams):
@@ -191,16 +212,18 @@ class LicenseMatcher:
 
 
 def find_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, threshold: float = 0.8) -> DataFrame:
-    """doc_id, license, dice, start, end: one row for each licence passage in a whole text of ``docs``.
+    """doc_id, license, template, dice, start, end: one row for each licence passage in a whole text of ``docs``.
 
+    ``template`` names the wording that was found, ``license`` the licence it stands for.
     Offsets count code points, the end is exclusive. Texts without one (null and empty ones too) give no row.
     Repeated rows give repeated results. Other columns are neither read nor kept.
     """
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         match = LicenseMatcher(templates, threshold)
         for batch in batches:
-            yield pd.DataFrame([(i, *found) for i, text in zip(batch["doc_id"], batch["text"]) for found in match(text)],
-                               columns=["doc_id", "license", "dice", "start", "end"])
+            yield pd.DataFrame([(i, license_of(name), name, *found) for i, text in zip(batch["doc_id"], batch["text"])
+                                for name, *found in match(text)], columns=["doc_id", "license", "template", "dice", "start", "end"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(scan, f"doc_id {kind}, license string, dice double, start long, end long")
+    return docs.select("doc_id", "text").mapInPandas(
+        scan, f"doc_id {kind}, license string, template string, dice double, start long, end long")
