@@ -51,6 +51,5 @@ def test_recall_is_at_least_that_of_the_popular_list(spark, sf001):
     split = evaluation._rating_split(spark, sf001)
     lists = recommend.recommend(split.filter("split = 'train'"))
     row = recommend.recall_of_lists(split, lists).first()
-    print(row)
     assert row["users"] > 0 and row["recall"] >= row["popular_recall"]
     assert lists.groupBy("user_id", "parent_asin").count().filter(F.col("count") > 1).count() == 0
