@@ -13,12 +13,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewprep.operators.factors import fit_factors
 from reviewprep.operators.joins import join_per_key
 from reviewprep.operators.ranking import dense_index
 from reviewprep.session import materialize
 
 DEFAULT_CUTOFFS = (1, 5, 10, 20, 50, 100)
-MOST_ALS_IDS = 2 ** 31 - 1
 
 
 def popularity_ranking(train: DataFrame, depth: int, item_col: str = "parent_asin") -> DataFrame:
@@ -72,41 +72,37 @@ class FactorModel:
 def factorize_ratings(split: DataFrame, rank: int = 128, reg: float = 0.5, bias_reg: float = 5.0,
                       max_iter: int = 10, seed: int = 42, user_col: str = "user_id",
                       item_col: str = "parent_asin", split_col: str = "split") -> FactorModel:
-    """Biased matrix factorisation: global mean, regularised user and item biases, and
-    Spark ML ALS factors of dimension ``rank`` fitted to the remaining residuals.
+    """Biased matrix factorisation: global mean, regularised user and item biases, and factors of
+    dimension ``rank`` fitted to the remaining residuals by alternating least squares.
 
     Learns from train rows only and predicts valid rows whose user and product both occur in
     train, clipped to [1, 5].
     """
-    from pyspark.ml.recommendation import ALS
-
     train = split.filter(F.col(split_col) == "train")
     mu = float(train.agg(F.avg("rating")).first()[0])
 
     def per_key(rows: DataFrame, key: str, bias: str, idx: str, rest: Column) -> DataFrame:
-        """One row per key: its code for ALS, its bias and its number of rows."""
+        """One row per key: its code, its bias and its number of rows."""
         biases = rows.groupBy(key).agg((F.sum(rest) / (F.count(F.lit(1)) + F.lit(bias_reg))).alias(bias))
-        table = materialize(dense_index(rows, key, idx, rows_col="_n").join(biases, key))
-        if table.count() > MOST_ALS_IDS:
-            raise ValueError(f"ALS numbers keys with 32 bits, so it takes at most {MOST_ALS_IDS} values of {key}")
-        return table.withColumn(idx, F.col(idx).cast("int"))
+        return materialize(dense_index(rows, key, idx, rows_col="_n").join(biases, key))
 
     items = per_key(train, item_col, "item_bias", "_i", F.col("rating") - F.lit(mu))
     with_item = join_per_key(train, items, item_col, "_n")
     users = per_key(with_item, user_col, "user_bias", "_u", F.col("rating") - F.lit(mu) - F.col("item_bias"))
     resid = join_per_key(with_item, users, user_col, "_n").select(
-        "_u", "_i", (F.col("rating") - F.lit(mu) - F.col("user_bias") - F.col("item_bias")).alias("_r"))
-    als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, userCol="_u", itemCol="_i",
-              ratingCol="_r", coldStartStrategy="drop", nonnegative=False)
-    model = als.fit(resid)
+        F.col("_u").alias("user"), F.col("_i").alias("item"),
+        (F.col("rating") - F.lit(mu) - F.col("user_bias") - F.col("item_bias")).alias("r"))
+    user_vectors, item_vectors = fit_factors(resid, rank, reg, max_iter, seed)
     valid = join_per_key(split.filter(F.col(split_col) == "valid"), items, item_col, "_n")
     valid = join_per_key(valid, users, user_col, "_n").filter("_u is not null and _i is not null")
-    scored = model.transform(valid)
-    raw = F.lit(mu) + F.col("user_bias") + F.col("item_bias") + F.col("prediction")
-    preds = scored.select("review_id", F.least(F.greatest(raw, F.lit(1.0)), F.lit(5.0)).alias("prediction"))
-    uf = (model.userFactors.withColumnRenamed("id", "_u").join(users, "_u")
+    scored = (valid.select("review_id", "_u", "_i", (F.lit(mu) + F.col("user_bias") + F.col("item_bias")).alias("_base"))
+              .join(user_vectors.select(F.col("id").alias("_u"), F.col("features").alias("_p")), "_u")
+              .join(item_vectors.select(F.col("id").alias("_i"), F.col("features").alias("_q")), "_i"))
+    product = F.aggregate(F.zip_with("_p", "_q", lambda p, q: p.cast("double") * q), F.lit(0.0), lambda total, x: total + x)
+    preds = scored.select("review_id", F.least(F.greatest(F.col("_base") + product, F.lit(1.0)), F.lit(5.0)).alias("prediction"))
+    uf = (user_vectors.withColumnRenamed("id", "_u").join(users, "_u")
           .select(user_col, "user_bias", "features"))
-    itf = (model.itemFactors.withColumnRenamed("id", "_i").join(items, "_i")
+    itf = (item_vectors.withColumnRenamed("id", "_i").join(items, "_i")
            .select(item_col, "item_bias", "features"))
     return FactorModel(mu, uf, itf, preds)
 
