@@ -98,8 +98,8 @@ UNION ALL SELECT 'item', avg(d), min(d), max(d), stddev_samp(d) FROM i"""
 def retention_report(spark, data_dir):
     """Rows after each preprocessing stage and each k-core round."""
     rv = reviews(spark, data_dir).select("review_id", "user_id", "parent_asin", "rating", "text")
-    cleaned, stages = preprocess.clean_stage(rv, CFG)
-    edges = cleaning.filter_rating(cleaned.select("review_id", "user_id", "parent_asin", "rating"),
+    measured, stages = preprocess.measure_stage(rv, CFG)
+    edges = cleaning.filter_rating(measured.select("review_id", "user_id", "parent_asin", "rating"),
                                    CFG.min_rating, CFG.max_rating)
     core = kc.kcore(edges, CFG.min_user_interactions, CFG.min_item_interactions, CFG.kcore_max_rounds)
     stages.append(("rating", core.input_rows))

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from reviewprep.config import PrepConfig
 from reviewprep.functions.numeric import round_even
-from reviewprep.operators.cleaning import filter_rating
+from reviewprep.operators.cleaning import PAIR, add_clean_text, filter_rating
 from reviewprep.operators.joins import join_per_key
 from reviewprep.operators.kcore import kcore
 from reviewprep.operators.ranking import dense_index
 from reviewprep.operators.sampling import split_temporal
-from reviewprep.plans.preprocess import clean_stage
+from reviewprep.plans.preprocess import first_texts, measure_stage
 from reviewprep.session import materialize, write_temp_table
 from reviewprep.sources.sinks import read_partitioned, write_id_mappings, write_partitioned
 
@@ -46,14 +46,15 @@ def build_model_splits(reviews: DataFrame, output_dir: str, cfg: PrepConfig | No
     seen later get nulls. Everything is joined on narrow rows, and the text is added last.
     """
     cfg = cfg or PrepConfig()
-    cleaned, _ = clean_stage(reviews.select("review_id", "user_id", "parent_asin", "rating", "timestamp", "text"), cfg)
-    narrow = filter_rating(cleaned.select("review_id", "user_id", "parent_asin", "rating", "timestamp"),
+    measured, _ = measure_stage(reviews, cfg)
+    narrow = filter_rating(measured.select("review_id", "user_id", "parent_asin", "rating", "timestamp"),
                            cfg.min_rating, cfg.max_rating)
     core = kcore(narrow, cfg.min_user_interactions, cfg.min_item_interactions, cfg.kcore_max_rounds).edges
     split = write_temp_table(split_temporal(core, cfg.train_ratio, cfg.val_ratio, "timestamp", cfg.time_unit), "model-split")
     users, items = _train_keys(split, "user_id", "user"), _train_keys(split, "parent_asin", "item")
     coded = join_per_key(join_per_key(split, users, "user_id", "_rows"), items, "parent_asin", "_rows")
-    out = coded.join(cleaned.select("review_id", "text_clean"), "review_id").select(*OUTPUT_COLUMNS)
+    texts = first_texts(reviews.select("review_id", *PAIR, "text")).drop("review_id")
+    out = add_clean_text(texts.join(coded, list(PAIR)), cfg).select(*OUTPUT_COLUMNS)
     base = output_dir.rstrip("/")
     paths = {"splits": write_partitioned(out, f"{base}/splits", "split")}
     paths |= write_id_mappings(users.selectExpr("user_id as key", "user_idx as idx"),

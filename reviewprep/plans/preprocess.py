@@ -46,23 +46,33 @@ def _observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
-def clean_stage(reviews: DataFrame, cfg: PrepConfig, order_col: str = "review_id"):
-    """Dedup, missing values and the cleaned-text length filter, materialised once.
+def measure_stage(reviews: DataFrame, cfg: PrepConfig, order_col: str = "review_id"):
+    """Dedup, missing values and the cleaned-text length filter on narrow rows, materialised once; returns
+    (rows with the length and word count of their cleaned text, stage counts).
 
-    Stage row counts are observed while the table is written, so they cost no extra pass.
+    Texts are measured while they are scanned, so none is shuffled or stored; ``first_texts`` fetches those of the
+    rows that stay. Stage row counts are observed while the table is written, so they cost no extra pass.
     """
-    inp, o_in = _observed(reviews, "input")
-    d, o_dedup = _observed(dedup_interactions(inp, order_col=order_col), "dedup")
+    narrow = [order_col, *PAIR, *[c for c in ("rating", "timestamp") if c in reviews.columns]]
+    inp, o_in = _observed(spread_rows(reviews.select(*narrow, "text")), "input")
+    # A null text counts as an empty one.
+    clean = clean_text_from_config(F.coalesce(F.col("text"), F.lit("")), cfg)
+    measured = inp.select(*narrow, clean.alias("text_clean")).select(
+        *narrow, code_points("text_clean").alias("text_length"), word_count("text_clean").alias("word_count"))
+    d, o_dedup = _observed(dedup_interactions(measured, order_col=order_col), "dedup")
     d, o_missing = _observed(handle_missing(d), "missing")
-    # Materialise before the length filter: a filter on a computed column is pushed below its
-    # projection, which would run the cleaning chain (and its Python step) twice.
-    d = write_temp_table(add_clean_text(d, cfg), "cleaned_reviews")
-    d = d.filter(code_points(F.col("text_clean")).between(cfg.min_text_length, cfg.max_text_length))
+    d = write_temp_table(d, "measured_reviews").filter(
+        F.col("text_length").between(cfg.min_text_length, cfg.max_text_length))
     stages = [("input", o_in.get["rows"]), ("dedup", o_dedup.get["rows"]),
               ("missing", o_missing.get["rows"]), ("text_length", d.count())]
     return d, stages
 
 
+def first_texts(reviews: DataFrame, order_col: str = "review_id") -> DataFrame:
+    """The whole first row of each pair. Joined by pair with rows that ``measure_stage`` kept, it is shuffled once."""
+    return handle_missing(dedup_interactions(reviews.dropna(subset=list(PAIR)), order_col=order_col))
+
+
 def retention_by_group(reviews: DataFrame, group_col: str, cfg: PrepConfig, order_col: str = "review_id") -> DataFrame:
     """Rows of each group after every stage and k-core round, with percentages of the group's input and
     previous stage. Pairs, users and products count across groups; a null group is one of its own.
@@ -130,17 +140,15 @@ def preprocess(reviews: DataFrame, meta: DataFrame | None = None, cfg: PrepConfi
     # Without a round limit the rows that stay are a true core.
     cfg = cfg or PrepConfig(kcore_max_rounds=None)
     require_columns(reviews, PIPELINE_REQUIRED)
-    cleaned, stages = clean_stage(reviews, cfg, order_col)
-    edges = filter_rating(cleaned.select(order_col, "user_id", "parent_asin", "rating"),
+    measures, stages = measure_stage(reviews, cfg, order_col)
+    edges = filter_rating(measures.select(order_col, "user_id", "parent_asin", "rating"),
                           cfg.min_rating, cfg.max_rating)
     core = kcore(edges, cfg.min_user_interactions, cfg.min_item_interactions, cfg.kcore_max_rounds)
     stages.append(("rating", core.input_rows))
     stages += [(f"kcore_round_{r.round}", r.rows_after_items) for r in core.rounds]
     # All joins by user or product run on these narrow rows; the texts are joined once, at the end.
     # After deduplication a pair names one row.
-    measures = cleaned.select(*PAIR, "rating", "timestamp", code_points("text_clean").alias("text_length"),
-                              word_count("text_clean").alias("word_count"))
-    kept = write_temp_table(measures.join(core.edges.select(*PAIR), list(PAIR), "left_semi"), "kcore_measures")
+    kept = write_temp_table(measures.drop(order_col).join(core.edges.select(*PAIR), list(PAIR), "left_semi"), "kcore_measures")
     rows = temporal_features(kept, "timestamp", cfg.time_unit)
     time_columns = [c for c in rows.columns if c not in kept.columns]
     rows, user_map = _attach_stats_and_code(rows, kept, "user_id", "user", "user_id_encoded")
@@ -151,11 +159,12 @@ def preprocess(reviews: DataFrame, meta: DataFrame | None = None, cfg: PrepConfi
     category_map = None
     if "main_category" in rows.columns:
         rows, category_map = encode_category(rows)
-    texts = title_features(text_features(cleaned, "text", cfg), "title", cfg)
-    first = [*cleaned.columns, *time_columns, *[c for c in texts.columns if c not in cleaned.columns]]
+    texts = add_clean_text(first_texts(reviews, order_col).join(rows, list(PAIR)), cfg)
+    clean = [c for c in ("text_clean", "title_clean") if c in texts.columns]
+    data = title_features(text_features(texts, "text", cfg), "title", cfg)
+    first = [*reviews.columns, *clean, *time_columns, *[c for c in data.columns if c not in texts.columns]]
     codes = [c for c in ("user_id_encoded", "item_id_encoded", "category_encoded") if c in rows.columns]
-    data = texts.join(rows, list(PAIR)).select(
-        *first, *[c for c in rows.columns if c not in first and c not in codes], *codes)
+    data = data.select(*first, *[c for c in rows.columns if c not in first and c not in codes], *codes)
     return PreprocessResult(data, user_map, item_map, category_map, core, stages)
 
 
